@@ -71,12 +71,19 @@ def lookup_key(
     key_col: str,
     dim_id: str = "id",
     how: str = "inner",
+    keep_natural: bool = True,
 ) -> DataFrame:
-    """Swap natural key columns ``on`` of ``df`` for the surrogate id of ``dim`` under ``key_col``.
+    """Add the surrogate id of ``dim`` under ``key_col``, matching the natural key columns ``on``.
 
-    The natural key columns stay on the result; the caller drops them when done. Adaptive
-    execution picks broadcast or sort-merge from the dimension's measured size, and splits
-    skewed keys.
+    With ``keep_natural=False`` the natural key columns are dropped. The id travels under a
+    private name through the join, since Spark resolves names case-insensitively and a
+    surrogate such as ``ticket_id`` would otherwise collide with a natural ``TICKET_ID``.
+    Adaptive execution picks broadcast or sort-merge from the dimension's measured size, and
+    splits skewed keys.
     """
-    keyed = dim.select(*on, F.col(dim_id).alias(key_col))
-    return df.join(keyed, list(on), how)
+    tmp = f"__key_{key_col}"
+    keyed = dim.select(*on, F.col(dim_id).alias(tmp))
+    out = df.join(keyed, list(on), how)
+    if not keep_natural:
+        out = out.drop(*on)
+    return out.withColumnRenamed(tmp, key_col)

@@ -140,7 +140,7 @@ class StrictBuild:
     @cached_property
     def facts(self) -> DataFrame:
         groups = self.groups if self.shared_groups else line_groups(self.lines, list(S.SALE_COLUMNS), None)
-        linked = lookup_key(groups, self.receipts, list(S.RECEIPT_KEY), "ticket_id")
+        linked = lookup_key(groups, self.receipts, list(S.RECEIPT_KEY), "ticket_id", keep_natural=False)
         linked = lookup_key(linked, self.products, list(S.PRODUCT_KEY), "libelle_id")
         return number_facts(
             linked.select(
@@ -204,14 +204,11 @@ class CompatBuild:
     @cached_property
     def fact_links(self) -> DataFrame:
         """Each line group with every receipt and product it pairs with, before numbering."""
-        tickets = self.receipts.select(F.col(S.TICKET_ID), F.col("id").alias("ticket_id"))
-        labels = self.products.select(escape_quotes(S.LIBELLE).alias(S.LIBELLE), F.col("id").alias("libelle_id"))
-        return (
-            self.line_quantity.join(tickets, S.TICKET_ID)
-            .join(labels, S.LIBELLE)
-            .select(
-                "ticket_id", "libelle_id", F.col(S.PRIX_NET).alias("price"), F.col(QUANTITY).cast("int").alias("quantity")
-            )
+        labels = self.products.select(escape_quotes(S.LIBELLE).alias(S.LIBELLE), "id")
+        linked = lookup_key(self.line_quantity, self.receipts, [S.TICKET_ID], "ticket_id", keep_natural=False)
+        linked = lookup_key(linked, labels, [S.LIBELLE], "libelle_id")
+        return linked.select(
+            "ticket_id", "libelle_id", F.col(S.PRIX_NET).alias("price"), F.col(QUANTITY).cast("int").alias("quantity")
         )
 
     @cached_property
