@@ -94,3 +94,11 @@ def not_null_columns(table: str) -> list[str]:
 def referencing(table: str) -> list[tuple[str, str]]:
     """Tables and columns whose foreign key points at ``table``."""
     return [(child, col) for child, col, parent in FOREIGN_KEYS if parent == table]
+
+# Quarantine of raw lines set aside by strict normalisation, with the offending columns.
+REJECTED_SCHEMA = T.StructType(
+    [T.StructField(SRC_POS, T.LongType(), False)]
+    + [T.StructField(c, REQUIRED_INPUT[c], True) for c in SALE_COLUMNS]
+    + [T.StructField("reason", T.StringType(), False)]
+)
+QUARANTINE = "rejected"
