@@ -6,8 +6,8 @@ order with every step distributed:
 
 1. range-partition on the order and sort within each partition;
 2. tag each row with its partition and its index inside the partition;
-3. checkpoint that, since range bounds are sampled and a second evaluation could split
-   rows differently (the reliable checkpoint survives the loss of an executor);
+3. write that to the shared checkpoint folder, since range bounds are sampled and a second
+   evaluation could split rows differently (the written table survives the loss of an executor);
 4. count rows per partition, a frame with one row per partition, and take a running sum;
 5. broadcast those offsets back: id = offset + local index + start.
 """
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.session import checkpoint_dir
+from tillflow.session import materialize
 
 _PART = "__part"
 _LOCAL = "__local"
@@ -43,7 +43,6 @@ def dense_ids(
     materialised in the session's checkpoint folder, so later actions see the same ids.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _as_cols(order_by)
     tagged = (
@@ -51,8 +50,8 @@ def dense_ids(
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
-        .checkpoint(eager=True)
     )
+    tagged = materialize(tagged, "ids")
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.tillflow.workDir"
 
@@ -37,3 +37,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     parent = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_dir(spark)
     return f"{parent.rstrip('/')}/tillflow-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint and survives the loss of any executor, but
+    stores columns compressed instead of serialised row objects, so it writes and reads faster.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tillflow-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
