@@ -155,3 +155,11 @@ def test_jdbc_load_reads_back_every_row(spark, small_dir):
     assert out["transaction"][0] > 0
     for n, s in out.values():
         assert s == n * (n + 1) // 2
+
+
+def test_append_applies_a_shaping_function_before_writing(spark):
+    wh = fresh(spark)
+    wh.create(("famille",))
+    frame = spark.createDataFrame([(1, " soin ")], "id bigint, label string")
+    wh.append("famille", frame, shape=lambda df: df.select("id", F.upper(F.trim("label")).alias("name")))
+    assert [tuple(r) for r in wh.read("famille").collect()] == [(1, "SOIN")]
