@@ -186,6 +186,24 @@ def receipt_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: how many receipts hold 1, 2, 3 ... distinct products, their lines, and their share of the month.
+
+    Sizes thresholds for basket mining: a support below the share of multi-product receipts finds nothing.
+    The per-receipt counts are one partial aggregation; the second level holds one row per
+    (month, size), so the share window over a month sorts only a handful of rows.
+    """
+    sizes = (
+        receipt_basket_stats(spark, data_dir)
+        .groupBy("month", "products")
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("lines").alias("lines"))
+    )
+    return sizes.select(
+        "month", "products", "receipts", "lines",
+        (F.col("receipts") / F.sum("receipts").over(Window.partitionBy("month"))).alias("share"),
+    )
+
+
 def _product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_lines(spark, data_dir).groupBy(S.FAMILLE, S.LIBELLE).agg(
         F.count(F.lit(1)).alias("units"),
@@ -338,6 +356,15 @@ SELECT CLI_ID AS cli_id, CAST(MOIS_VENTE AS INTEGER) AS month, TICKET_ID AS tick
 FROM {_ACC} GROUP BY CLI_ID, MOIS_VENTE, TICKET_ID
 """
 
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH r AS (SELECT MOIS_VENTE, count(*) AS lines, count(DISTINCT (FAMILLE, LIBELLE)) AS products
+           FROM {_ACC} GROUP BY CLI_ID, MOIS_VENTE, TICKET_ID)
+SELECT CAST(MOIS_VENTE AS INTEGER) AS month, CAST(products AS BIGINT) AS products,
+       CAST(count(*) AS BIGINT) AS receipts, CAST(sum(lines) AS BIGINT) AS lines,
+       count(*) / sum(count(*)) OVER (PARTITION BY MOIS_VENTE) AS share
+FROM r GROUP BY MOIS_VENTE, products
+"""
+
 TOP_PRODUCTS_BY_FAMILY_SQL = f"""
 WITH p AS (SELECT FAMILLE, LIBELLE, count(*) AS units, sum(PRIX_NET) AS revenue FROM {_ACC} GROUP BY FAMILLE, LIBELLE),
 r AS (SELECT *, row_number() OVER (PARTITION BY FAMILLE ORDER BY units DESC, revenue DESC, LIBELLE COLLATE "binary")
