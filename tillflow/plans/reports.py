@@ -265,6 +265,41 @@ def price_points_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_changes_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, each month of sale whose most common net price differs from that of the product's previous month.
+
+    Months outside 1..12 are left out. Lines are first counted per (product, month, price), then each
+    (product, month) keeps its most frequent price, the smaller one on a tie; the lag window over a
+    product's months then runs over at most twelve rows, even for the label on most receipts.
+    """
+    per_price = (
+        accepted_lines(spark, data_dir)
+        .where(F.col(S.MOIS_VENTE).between(1, 12))
+        .groupBy(S.FAMILLE, S.LIBELLE, S.MOIS_VENTE, S.PRIX_NET)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    monthly = per_price.groupBy(S.FAMILLE, S.LIBELLE, S.MOIS_VENTE).agg(
+        F.max(F.struct(F.col("n"), (-F.col(S.PRIX_NET)).alias("neg"))).alias("modal"),
+        F.sum("n").cast("bigint").alias("units"),
+    )
+    months = Window.partitionBy(S.FAMILLE, S.LIBELLE).orderBy(S.MOIS_VENTE)
+    return (
+        monthly.select(
+            S.FAMILLE, S.LIBELLE, S.MOIS_VENTE, "units", (-F.col("modal.neg")).alias("price"),
+        )
+        .select(
+            "*",
+            F.lag(S.MOIS_VENTE).over(months).alias("previous_month"),
+            F.lag("price").over(months).alias("previous_price"),
+        )
+        .where(F.col("previous_month").isNotNull() & (F.col("price") != F.col("previous_price")))
+        .select(
+            F.col(S.FAMILLE).alias("famille"), F.col(S.LIBELLE).alias("libelle"), F.col(S.MOIS_VENTE).alias("month"),
+            "previous_month", "previous_price", "price", "units",
+        )
+    )
+
+
 def quantity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many strict facts carry each quantity, and the units they hold.
 
@@ -392,6 +427,19 @@ SELECT FAMILLE AS famille, LIBELLE AS libelle, CAST(count(*) AS BIGINT) AS price
 FROM r GROUP BY FAMILLE, LIBELLE HAVING count(*) >= 2
 """
 
+PRICE_CHANGES_BY_PRODUCT_SQL = f"""
+WITH pp AS (SELECT FAMILLE, LIBELLE, MOIS_VENTE, PRIX_NET, count(*) AS n FROM {_ACC}
+            WHERE MOIS_VENTE BETWEEN 1 AND 12 GROUP BY FAMILLE, LIBELLE, MOIS_VENTE, PRIX_NET),
+r AS (SELECT *, row_number() OVER (PARTITION BY FAMILLE, LIBELLE, MOIS_VENTE ORDER BY n DESC, PRIX_NET) AS rk,
+             sum(n) OVER (PARTITION BY FAMILLE, LIBELLE, MOIS_VENTE) AS units FROM pp),
+m AS (SELECT FAMILLE, LIBELLE, MOIS_VENTE, PRIX_NET AS price, units FROM r WHERE rk = 1),
+l AS (SELECT *, lag(MOIS_VENTE) OVER w AS pm, lag(price) OVER w AS pprice FROM m
+      WINDOW w AS (PARTITION BY FAMILLE, LIBELLE ORDER BY MOIS_VENTE))
+SELECT FAMILLE AS famille, LIBELLE AS libelle, CAST(MOIS_VENTE AS INTEGER) AS month,
+       CAST(pm AS INTEGER) AS previous_month, pprice AS previous_price, price, CAST(units AS BIGINT) AS units
+FROM l WHERE pm IS NOT NULL AND price <> pprice
+"""
+
 QUANTITY_HISTOGRAM_SQL = f"""
 WITH g AS (SELECT count(*) AS q FROM {_ACC} GROUP BY CLI_ID, MOIS_VENTE, TICKET_ID, FAMILLE, LIBELLE, PRIX_NET)
 SELECT CAST(q AS INTEGER) AS quantity, CAST(count(*) AS BIGINT) AS facts, CAST(q * count(*) AS BIGINT) AS units
