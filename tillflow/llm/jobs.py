@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, exact_dedup, mixing, simhash, toxicity
+from tillflow.llm import decontamination, exact_dedup, mixing, simhash, toxicity, warc
+from tillflow.session import work_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,13 @@ def plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, and the one of each that stays."""
     return exact_dedup.exact_duplicates(read(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, give each record its own gzip member, and list what reading the archives back finds."""
+    folder = work_dir(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), folder)
+    warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/records")
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+    return warc.read_archives(spark, f"{folder}/records", with_payload=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
