@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, exact_dedup, mixing, simhash, toxicity, warc
+from tillflow.llm import decontamination, exact_dedup, main_text, mixing, simhash, toxicity, warc
 from tillflow.session import work_dir
 
 
@@ -57,3 +57,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     return warc.read_archives(spark, f"{folder}/records", with_payload=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page without the site around it."""
+    return main_text.main_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
