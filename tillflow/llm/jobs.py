@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, exact_dedup, main_text, mixing, simhash, toxicity, warc
+from tillflow.llm import decontamination, exact_dedup, language, main_text, mixing, simhash, site_lines, toxicity, warc
 from tillflow.session import work_dir
 
 
@@ -62,3 +62,14 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page without the site around it."""
     return main_text.main_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def clean_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every page without the lines that its host repeats on many pages."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", site_lines.visible_lines(F.col("html")).alias("text"))
+    return site_lines.drop_site_lines(pages)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, by its text, its markup and its site."""
+    return language.page_languages(read(spark, data_dir, "pages"), language.fit_languages(read(spark, data_dir, "documents")))
