@@ -81,7 +81,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = LanguageModel(*shared.value)
         for batch in batches:
             found = np.empty((batch.num_rows, len(model.languages)))
             for i, page in enumerate(batch.column(0).to_pylist()):
@@ -109,7 +109,7 @@ def page_languages(pages: DataFrame, model: LanguageModel, id_col: str = "page_i
     A null page has no text; repeated rows count as often as they occur.
     """
     n = len(model.languages)
-    shared = pages.sparkSession.sparkContext.broadcast(model)  # 65,536 numbers per language
+    shared = pages.sparkSession.sparkContext.broadcast((model.languages, model.chances))  # 65,536 numbers per language
     declared = F.lower(F.regexp_extract(F.coalesce(F.substring(html_col, 1, 2000), F.lit("")), DECLARED, 1))
     known = F.when(declared == "", "none").when(declared.isin(model.languages), declared).otherwise("other")
     scored = materialize(pages.select(
