@@ -41,7 +41,8 @@ def drop_site_lines(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     repeated within a page counts once. A page without a host belongs to no site and keeps its lines; a null text has none.
     """
     split = F.filter(F.transform(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"\R"), lambda x: F.trim(x)), lambda x: x != "")
-    rows = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"), split.alias("lines"))
+    # Written once, since the lines are counted first and filtered later.
+    rows = materialize(pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"), split.alias("lines")), "page-lines")
     sited = rows.where("host is not null")
     found = sited.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
     common = found.groupBy("host", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= least_pages)
