@@ -139,8 +139,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
         .select("doc_id", body.alias("body"), F.monotonically_increasing_id().alias("row")), "suspect-texts")
     key = [F.xxhash64("body").alias("body_hash"), "body"]
-    groups = suspects.groupBy(*key).agg(
-        F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size"))
+    # Written apart, so that adaptive execution can split the join where one text has very many copies.
+    groups = materialize(suspects.groupBy(*key).agg(
+        F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size")), "equal-texts")
     verified = suspects.select("doc_id", "row", *key).join(groups, ["body_hash", "body"]).select(
         "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keeper.row")).alias("kept"), F.sha2("body", 256).alias("text_sha256"))
