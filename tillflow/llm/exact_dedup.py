@@ -130,13 +130,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     marked = materialize(sent.drop("code").join(answers, ["sender", "owner"]).mapInArrow(
         _spread, "doc_id long, text_sha256 string, suspect boolean"), "marked")
 
-    single = marked.where(~F.col("suspect")).select(
+    wanted = materialize(marked.where("suspect").select(F.col("doc_id").alias("wanted_id")).distinct(), "suspects")
+    same = F.col("doc_id").eqNullSafe(F.col("wanted_id"))
+    # Other texts of a repeated id are verified along with the suspect one.
+    single = marked.where(~F.col("suspect")).join(wanted, same, "left_anti").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
-    wanted = materialize(marked.where("suspect").select(F.col("doc_id").alias("wanted_id")).distinct(), "suspects")
     body = F.translate(F.coalesce("body", F.lit("")), UPPER, LOWER)
     suspects = materialize(
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+        texts.join(wanted, same, "left_semi")
         .select("doc_id", body.alias("body"), F.monotonically_increasing_id().alias("row")), "suspect-texts")
     key = [F.xxhash64("body").alias("body_hash"), "body"]
     # Written apart, so that adaptive execution can split the join where one text has very many copies.
