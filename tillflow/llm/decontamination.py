@@ -1,6 +1,6 @@
 """Benchmark passages in training text, found in a distributed positional inverted index.
 
-The index holds the positions of every term of every document, as segments of a few million words. A segment
+The index holds the positions of every term of every document, as segments of some hundred thousand words. A segment
 numbers its words through all its documents, with a gap between two documents, so one sorted array of
 positions per term is enough and no match can run from one document into the next. A phrase is found by
 shifting the position lists of its terms by their offsets and intersecting them, the rarest term first.
@@ -8,10 +8,12 @@ shifting the position lists of its terms by their offsets and intersecting them,
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def _index(segment_words: int):
 
 
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     segment_words: int = 1_000_000) -> DataFrame:
+                     segment_words: int = 300_000) -> DataFrame:
     """Index all words of all documents and store the segments in the shared checkpoint folder.
 
     A document without words is indexed too, with length zero. Rows with null or repeated ids stay apart.
@@ -71,86 +73,86 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 class Segment:
-    """Position lists of one index segment."""
-
-    def __init__(self, row: dict):
-        self.doc_ids, self.starts = row["doc_ids"], np.array(row["starts"], np.int64)
-        self.lengths = np.array(row["lengths"], np.int64)
-        self.positions = np.frombuffer(row["positions"], "<i4")
-        self.slots = {t: i for i, t in enumerate(row["terms"])}
-        self.ends = row["ends"]
-
-    def places(self, term: bytes) -> np.ndarray:
-        slot = self.slots[term]
-        return self.positions[self.ends[slot - 1] if slot else 0: self.ends[slot]]
-
-    def rarest_first(self, phrase: list[bytes]) -> list[tuple[int, np.ndarray]] | None:
-        """Offset and positions of each word of the phrase, shortest list first; None if a word never occurs."""
-        if not all(w in self.slots for w in phrase):
-            return None
-        return sorted(((i, self.places(w)) for i, w in enumerate(phrase)), key=lambda x: len(x[1]))
-
-    def phrase_starts(self, phrase: list[bytes]) -> np.ndarray:
-        """Where the words of the phrase follow each other exactly."""
-        lists = self.rarest_first(phrase)
-        if lists is None:
-            return np.empty(0, np.int64)
-        offset, places = lists[0]
-        found = places.astype(np.int64) - offset
-        for offset, places in lists[1:]:
-            if not len(found):
-                break
-            at = np.searchsorted(places, found + offset)
-            found = found[(at < len(places)) & (places[np.minimum(at, len(places) - 1)] == found + offset)]
-        return found
-
-    def near(self, phrase: list[bytes], span: int) -> np.ndarray:
-        """Positions of the phrase's rarest word that have every other word of it within ``span`` words either way."""
-        lists = self.rarest_first(phrase)
-        if lists is None:
-            return np.empty(0, np.int64)
+    """Position lists of one index segment, for the words of a benchmark."""
+
+    def __init__(self, row: pa.RecordBatch, vocabulary: pa.Array):
+        self.doc_ids, starts, lengths, terms, ends = (row.column(c)[0].values for c in range(5))
+        self.starts, self.lengths = starts.to_numpy(), lengths.to_numpy()
+        positions, ends = np.frombuffer(row.column(5)[0].as_buffer(), "<i4"), np.append(ends.to_numpy(), 0)
+        slots = pc.fill_null(pc.index_in(vocabulary, value_set=terms), -1).to_numpy()
+        self.places = [positions[ends[i - 1]: ends[i]] if i >= 0 else positions[:0] for i in slots]
+        self.sizes = np.array([len(x) for x in self.places], np.int64)
+
+    def rarest_first(self, phrases: np.ndarray) -> Iterator[tuple[int, list[tuple[int, np.ndarray]]]]:
+        """Offset and positions of each word of a phrase, shortest list first, for phrases whose words all occur."""
+        sizes = self.sizes[phrases]
+        for k in np.flatnonzero(sizes.min(axis=1) > 0).tolist():
+            yield k, [(i, self.places[phrases[k, i]]) for i in np.argsort(sizes[k], kind="stable").tolist()]
+
+    def near(self, lists: list[tuple[int, np.ndarray]], span: int) -> np.ndarray:
+        """Positions of a phrase's rarest word that have every other word of it within ``span`` words either way."""
         found = lists[0][1].astype(np.int64)
-        doc = np.searchsorted(self.starts, found, side="right") - 1
+        doc = self.documents(found)
         low = np.maximum(found - span, self.starts[doc])
         high = np.minimum(found + span, self.starts[doc] + self.lengths[doc] - 1)
         for _, places in lists[1:]:
+            if not len(found):
+                break
             keep = np.searchsorted(places, low) < np.searchsorted(places, high, side="right")
             found, low, high = found[keep], low[keep], high[keep]
         return found
 
+    def documents(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, positions, side="right") - 1
+
+
+def phrase_starts(lists: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """Where the words of a phrase follow each other exactly."""
+    offset, places = lists[0]
+    found = places.astype(np.int64) - offset
+    for offset, places in lists[1:]:
+        if not len(found):
+            break
+        at = np.searchsorted(places, found + offset)
+        found = found[places[np.minimum(at, len(places) - 1)] == found + offset]
+    return found
+
 
 def _search(items: list[tuple[str, list[bytes]]], window: int, span: int):
     """Task that looks up every window of every item in each segment and returns the segment's documents."""
-    windows: dict[tuple[bytes, ...], set[int]] = {}
-    for k, (_, words) in enumerate(items):
-        for i in range(max(1, len(words) - window + 1)):
-            windows.setdefault(tuple(words[i: i + window]), set()).add(k)
+    words = {w: i for i, w in enumerate(dict.fromkeys(w for _, item in items for w in item))}
+    windows: dict[tuple[int, ...], set[int]] = {}
+    for k, (_, item) in enumerate(items):
+        codes = [words[w] for w in item]
+        for i in range(max(1, len(codes) - window + 1)):
+            windows.setdefault(tuple(codes[i: i + window]), set()).add(k)
+    # Windows of the same length, as one array of word numbers, and the items that own them.
+    sizes = sorted({len(w) for w in windows})
+    groups = [(np.array([w for w in windows if len(w) == n]), [o for w, o in windows.items() if len(w) == n]) for n in sizes]
+
+    def search(segment: Segment) -> pa.RecordBatch:
+        exact, close = defaultdict(set), defaultdict(set)
+        cover = np.zeros(int((segment.lengths + 1).sum()) + 2, np.int32)
+        for phrases, owners in groups:
+            for k, lists in segment.rarest_first(phrases):
+                found = phrase_starts(lists)
+                np.add.at(cover, found, 1)
+                np.add.at(cover, found + phrases.shape[1], -1)
+                for d in segment.documents(found).tolist():
+                    exact[d] |= owners[k]
+                for d in segment.documents(segment.near(lists, span)).tolist() if span else ():
+                    close[d] |= owners[k]
+        hit = np.concatenate([[0], np.cumsum(np.cumsum(cover) > 0)])
+        names = lambda sets: pa.array([sorted({items[k][0] for k in sets.get(d, ())}) for d in range(len(segment.starts))], pa.list_(pa.string()))
+        return pa.RecordBatch.from_arrays(
+            [segment.doc_ids, pa.array(segment.lengths), pa.array(hit[segment.starts + segment.lengths] - hit[segment.starts]), names(exact), names(close)],
+            names=["doc_id", "n_words", "n_hit", "items", "near_items"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = pa.array(list(words), pa.binary())
         for batch in batches:
-            for row in batch.to_pylist():
-                segment = Segment(row)
-                exact = [set() for _ in segment.doc_ids]
-                close = [set() for _ in segment.doc_ids]
-                size = int((segment.lengths + 1).sum()) + 1
-                cover = np.zeros(size + 1, np.int32)
-                for phrase, owners in windows.items():
-                    found = segment.phrase_starts(phrase)
-                    np.add.at(cover, found, 1)
-                    np.add.at(cover, found + len(phrase), -1)
-                    for d in set((np.searchsorted(segment.starts, found, side="right") - 1).tolist()):
-                        exact[d] |= owners
-                    if span:
-                        found = segment.near(phrase, span)
-                        for d in set((np.searchsorted(segment.starts, found, side="right") - 1).tolist()):
-                            close[d] |= owners
-                hit = np.concatenate([[0], np.cumsum(np.cumsum(cover) > 0)])
-                names = lambda sets: [sorted({items[k][0] for k in s}) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(segment.doc_ids, pa.int64()), pa.array(segment.lengths),
-                     pa.array(hit[segment.starts + segment.lengths] - hit[segment.starts]),
-                     pa.array(names(exact), pa.list_(pa.string())), pa.array(names(close), pa.list_(pa.string()))],
-                    names=["doc_id", "n_words", "n_hit", "items", "near_items"])
+            for i in range(batch.num_rows):
+                yield search(Segment(batch.slice(i, 1), vocabulary))
 
     return run
 
