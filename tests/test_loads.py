@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.plans import load, tables
+from tillflow.plans.normalise import fact_transaction
 from tillflow.sources.receipts import read_receipt_lines, read_stored_warehouse
 from tillflow.sources.warehouse import ColumnMismatch, TruncateRefused, Warehouse
 
@@ -150,6 +151,46 @@ def test_insert_statements_quote_and_split(spark):
         (1, "LAIT D'AMANDE"), (2, "A\\B"), (3, None), (4, "\"x\" 'y'")]
 
 
+def test_batched_insert_writes_every_fact_long_labels_included(spark, tmp_path):
+    rows = [(i, 1, i // 3, 1, "F", "L" * (300 if i % 2 else 3), 5.99, None) for i in range(30)]
+    spark.createDataFrame(rows, S.RECEIPT_SCHEMA).write.parquet(f"{tmp_path}/receipt_lines.parquet")
+    done = tables.insert_chunked(spark, str(tmp_path), limit=7).first()
+    assert done.rows_written == fact_transaction(spark, str(tmp_path)).count() == 20
+    assert done.largest_batch <= 7
+
+
+def test_prices_are_stored_without_float_noise(spark):
+    facts = spark.createDataFrame([(5.99,), (-0.1,)], "price double")
+    assert [str(r.price) for r in load.stored_transactions(facts).collect()] == ["5.990000000000000000", "-0.100000000000000000"]
+
+
+def test_an_old_duplicate_id_does_not_block_a_load_but_a_clash_does(spark):
+    rows = lambda *ids: spark.createDataFrame([(i, "x") for i in ids], "id bigint, client_number string")
+    none = {t: spark.createDataFrame([], S.STORED_TABLES[t]) for t in S.REPORT_ORDER}
+    broken = lambda new, old: load.broken_rules({**none, "client": new}, {**none, "client": old})
+    assert broken(rows(5, 6), rows(1, 1, 9)) == [] and broken(rows(4, 9), rows(5, 5)) == []
+    assert broken(rows(5, 6), rows(1, 6, 6)) == broken(rows(5, 5), rows(1)) == [("primary_key", "client", "id", 1)]
+
+
+def test_limited_read(spark, small_dir):
+    assert tables.read_table_limited(spark, small_dir, limit=5).count() == 5
+
+
+def test_jdbc_reads_and_truncates(spark):
+    url = "jdbc:derby:memory:operations;create=true"
+    login = {"user": "shop", "password": "made-up"}  # an embedded test database takes any login
+    tables.create_missing_tables(spark, url, tables.DERBY_DRIVER, 31, login)
+    rows = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "id bigint, name string")
+    rows.write.format("jdbc").mode("append").options(**login, url=url, driver=tables.DERBY_DRIVER, dbtable='"famille"').save()
+    assert tables.read_jdbc(spark, "famille", url, tables.DERBY_DRIVER, 2, login).count() == 2
+    sizes = lambda: {r.table_name: r.row_count for r in tables.read_jdbc_summary(spark, url, tables.DERBY_DRIVER, login).collect()}
+    assert sizes()["famille"] == 3
+    with pytest.raises(TruncateRefused):
+        tables.truncate_jdbc(spark, "famille", url, tables.DERBY_DRIVER, options=login)
+    assert tables.truncate_jdbc(spark, "famille", url, tables.DERBY_DRIVER, True, login) == ["transaction", "libelle", "famille"]
+    assert sizes()["famille"] == 0
+
+
 def test_jdbc_load_reads_back_every_row(spark, small_dir):
     out = {r.table_name: (r.row_count, r.id_sum) for r in tables.load_to_jdbc(spark, small_dir).collect()}
     assert out["transaction"][0] > 0

@@ -46,12 +46,16 @@ class Interrupted(RuntimeError):
 
 def stored_types(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five tables cast to the stored types; prices become exact decimals."""
-    out = dict(tables)
-    out["transaction"] = tables["transaction"].withColumn("price", stored_price("price"))
+    out = {**tables, "transaction": stored_transactions(tables["transaction"])}
     return {t: out[t].select(*[F.col(f.name).cast(f.dataType) for f in S.STORED_TABLES[t].fields])
             for t in S.REPORT_ORDER}
 
 
+def stored_transactions(facts: DataFrame) -> DataFrame:
+    """Receipt-line facts with their prices as exact decimals."""
+    return facts.withColumn("price", stored_price("price"))
+
+
 @dataclass
 class Batch:
     """The five tables of one normalised extract, with its quarantined lines."""
@@ -82,8 +86,8 @@ def compat_batch(lines: DataFrame) -> Batch:
 def load_violations(batch: dict[str, DataFrame], target: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every stored rule with its violation count, for ``batch`` appended to ``target``.
 
-    Ids must be unique over batch and target together; foreign keys of the batch must resolve
-    in batch or target; required columns and text lengths are checked on the batch only, since
+    An id of the batch may occur neither twice in it nor in the target; foreign keys of the batch
+    must resolve in batch or target; required columns and text lengths are checked on the batch only, since
     target rows passed the same checks when they were loaded.
     """
     target = target or {}
@@ -93,8 +97,15 @@ def load_violations(batch: dict[str, DataFrame], target: dict[str, DataFrame] |
     for t in S.REPORT_ORDER:
         own = batch[t].select("id")
         ids[t] = own.unionByName(target[t].select("id")) if t in target else own
+        counted = own.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.lit(False).alias("taken"))
+        if t in target:
+            # New ids usually lie above all stored ones; then this range lets the scan skip every stored row.
+            low, high = own.agg(F.min("id"), F.max("id")).first()
+            taken = target[t].where(F.col("id").between(low, high)).select(F.col("id").alias("stored_id")).distinct()
+            counted = counted.join(taken, F.col("id") == F.col("stored_id"), "left").select(
+                "id", "n", F.col("stored_id").isNotNull().alias("taken"))
         parts.append(
-            ids[t].groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+            counted.where((F.col("n") > 1) | F.col("taken"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
             .select(F.lit("primary_key").alias("check"), F.lit(t).alias("table_name"),
                     F.lit("id").alias("column_name"), "violations")

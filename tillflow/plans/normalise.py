@@ -276,7 +276,11 @@ def dim_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt-line facts: units of one product at one exact price on one receipt."""
-    return _strict(spark, data_dir, shared=True).facts
+    build = _strict(spark, data_dir, shared=True)
+    try:
+        return build.facts  # already written, so the shared groups can go
+    finally:
+        build.release()
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
