@@ -3,9 +3,8 @@
 A receipt is a distinct (CLI_ID, MOIS_VENTE, TICKET_ID) among accepted lines and a product a
 distinct (FAMILLE, LIBELLE); a receipt contains a product when it has any accepted line of it.
 
-Mining uses Spark ML's parallel FP-Growth: transactions are grouped into conditional databases
-by item and mined independently, so no step enumerates every pair of products inside a receipt
-and no receipt, however large, is paired with itself. Products travel as dense integer ids
+Itemsets and rules use Spark ML's parallel FP-Growth: transactions are grouped into conditional
+databases by item and mined independently. Pairs alone are counted directly from each receipt. Products travel as dense integer ids
 numbered in (FAMILLE, LIBELLE) code-point order, so sorting ids sorts products.
 """
 
@@ -120,11 +119,14 @@ def rules(lines: DataFrame, min_support: float = 0.001, min_confidence: float =
 
 
 def pairs(lines: DataFrame, min_receipts: int = 5) -> DataFrame:
-    """Pairs of distinct products on at least ``min_receipts`` common receipts, product a before b."""
+    """Pairs of distinct products on at least ``min_receipts`` common receipts, product a before b.
+
+    Each receipt's sorted products give its pairs, which are counted before they are shuffled.
+    """
     b = baskets(lines)
-    sets, _ = mine(b, float(min_receipts))
-    two = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("a"), F.col("items")[1].alias("b"), "receipts")
+    first = b.transactions.select("items", F.posexplode("items").alias("at", "a"))
+    following = first.select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+    two = following.groupBy("a", "b").agg(F.count(F.lit(1)).cast("bigint").alias("receipts")).where(F.col("receipts") >= min_receipts)
     pa = b.products.select(F.col("pid").alias("a"), F.col(S.FAMILLE).alias("famille_a"), F.col(S.LIBELLE).alias("libelle_a"))
     pb = b.products.select(F.col("pid").alias("b"), F.col(S.FAMILLE).alias("famille_b"), F.col(S.LIBELLE).alias("libelle_b"))
     return two.join(pa, "a").join(pb, "b").select(

@@ -53,19 +53,20 @@ def family_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and exact decimal revenue per month from stored lines that have a stored receipt.
 
-    Revenue is quantity times price in decimal: a ``decimal(27,18)`` price times a
-    ``decimal(10,0)`` quantity is exactly a ``decimal(38,18)``. A price of a billion or more
-    does not fit and stops the job rather than losing digits.
+    A product of price and quantity can have more digits than a decimal holds, so whole units and
+    fractions are summed apart and added at the end. Only a month's revenue of 10^19 or more does not fit.
     """
     tx = read_stored_table(spark, data_dir, "transaction").select("ticket_id", "quantity", "price")
     tickets = read_stored_table(spark, data_dir, "ticket").select(F.col("id").alias("ticket_id"), "month")
-    line_value = F.col("price").cast("decimal(27,18)") * F.col("quantity").cast("decimal(10,0)")
+    quantity, fraction = F.col("quantity").cast("decimal(10,0)"), F.col("price") % F.lit(1)
+    whole = F.when(F.col("price") < 0, F.ceil("price")).otherwise(F.floor("price")).cast("decimal(20,0)")
     return (
         tx.join(tickets, "ticket_id")
         .groupBy("month")
         .agg(
             F.sum("quantity").cast("bigint").alias("units"),
-            F.sum(line_value).cast(S.PRICE_TYPE).alias("revenue"),
+            (F.sum(whole * quantity).cast("decimal(37,18)") + F.sum(fraction.cast("decimal(18,18)") * quantity).cast("decimal(37,18)"))
+            .cast(S.PRICE_TYPE).alias("revenue"),
         )
         .select(F.col("month").cast("int").alias("month"), "units", "revenue")
     )
