@@ -24,10 +24,15 @@ def sql_literal(col: str | Column) -> Column:
     return F.coalesce(F.concat(F.lit("'"), escape_quotes(c), F.lit("'")), F.lit("NULL"))
 
 
+def trimmed(col: str | Column) -> Column:
+    """Remove surrounding Unicode white space."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def normal_form(col: str | Column) -> Column:
     """Remove surrounding Unicode white space and upper-case the rest; accents are kept."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.upper(trimmed(col))
 
 
 def padded(col: str | Column) -> Column:

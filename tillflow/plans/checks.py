@@ -7,18 +7,25 @@ that break a rule, either in the stored tables or in a batch about to be appende
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
-from tillflow.functions.prices import stored_price
+from tillflow.functions.prices import price_fits, stored_price
 from tillflow.operators.integrity import duplicate_ids, null_counts, orphans, too_long
-from tillflow.plans.normalise import ACCEPTED_LINES_SQL, FACT_TRANSACTION_SQL, CompatBuild, StrictBuild
+from tillflow.plans.normalise import ACCEPTED_LINES_SQL, FACT_TRANSACTION_SQL, QUANTITY, CompatBuild, StrictBuild, line_groups
+from tillflow.session import work_dir
 from tillflow.sources.receipts import read_receipt_lines, read_stored_warehouse
 from tillflow.sources.receipts import read_receipts as _read_receipts
 from tillflow.sources.receipts import receipt_lines_path
 from tillflow.functions.rules import accepted
 
+log = logging.getLogger(__name__)
+
+# Largest value of the stored integer type.
+MAX_QUANTITY = 2**31 - 1
 STORED_NAMES = {t: f"dw_{t}" for t in S.REPORT_ORDER}
 
 
@@ -115,6 +122,27 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return too_long(read_receipt_lines(spark, data_dir), S.SRC_POS, S.TEXT_COLUMNS)
 
 
+def unstorable_prices(lines: DataFrame) -> DataFrame:
+    """Prices that the stored decimal column cannot hold, each with its reason; missing prices are no fault here."""
+    price = F.col(S.PRIX_NET)
+    reason = F.when(F.isnan(price), "nan").when(F.abs(price) == float("inf"), "infinite").otherwise("too_large")
+    return lines.where(~price_fits(price)).select(S.SRC_POS, S.PRIX_NET, reason.alias("reason"))
+
+
+def unstorable_quantities(lines: DataFrame, largest: int = MAX_QUANTITY) -> DataFrame:
+    """Receipt lines whose units, summed over equal accepted lines, exceed the stored integer type."""
+    return line_groups(lines.where(accepted()), list(S.SALE_COLUMNS), None).where(F.col(QUANTITY) > largest)
+
+
+def check_numeric_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that a load would fail on. Quantities too large to store are written to a table of the work folder."""
+    lines = read_receipt_lines(spark, data_dir)
+    folder = f"{work_dir(spark, 'numeric-types')}/quantities"
+    unstorable_quantities(lines).write.parquet(folder)
+    log.info("quantities that the stored type cannot hold: %s", folder)
+    return unstorable_prices(lines)
+
+
 def conform_facts(facts: DataFrame) -> DataFrame:
     """The transaction table in its stored types: int quantity, exact decimal(38,18) price."""
     return facts.select(
@@ -219,6 +247,11 @@ UNION ALL
 SELECT SRC_POS, 'LIBELLE', CAST(length(LIBELLE) AS INTEGER) FROM receipt_lines WHERE length(LIBELLE) > 255
 """
 
+CHECK_NUMERIC_TYPES_SQL = """
+SELECT SRC_POS, PRIX_NET, CASE WHEN isnan(PRIX_NET) THEN 'nan' WHEN isinf(PRIX_NET) THEN 'infinite' ELSE 'too_large' END AS reason
+FROM receipt_lines WHERE isnan(PRIX_NET) OR abs(PRIX_NET) >= 1e20
+"""
+
 CONFORM_TO_STORED_TYPES_SQL = f"""
 SELECT id, libelle_id, ticket_id, quantity, CAST(CAST(price AS VARCHAR) AS DECIMAL(38,18)) AS price
 FROM ({FACT_TRANSACTION_SQL})

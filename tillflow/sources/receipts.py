@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +10,11 @@ from tillflow import schema as S
 
 WAREHOUSE_PREFIX = "dw_"
 
+# Columns that later extracts add: the shop, and the UTC date taken from the time of sale.
+SHOP_ID = "SHOP_ID"
+SOLD_AT = "SOLD_AT"
+SOLD_ON = "SOLD_ON"
+
 # Source types that read losslessly as the declared type.
 _WIDENS_TO = {
     T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType),
@@ -67,6 +72,21 @@ def read_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_receipts(spark, receipt_lines_path(data_dir))
 
 
+def _utc_date(df: DataFrame, name: str) -> Column:
+    """The UTC date of a timestamp column, whatever the time zone of the session."""
+    if isinstance(df.schema[name].dataType, T.TimestampNTZType):
+        return F.to_date(name)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(name) / 86400).cast("int"))
+
+
+def read_next_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract stored as ``next_receipt_lines``: its sale columns with the shop and the UTC date of sale."""
+    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/next_receipt_lines.parquet")
+    check_columns(raw)
+    return raw.select(*[F.col(c).cast(t).alias(c) for c, t in S.REQUIRED_INPUT.items()],
+                      F.col(SHOP_ID).cast("bigint").alias(SHOP_ID), _utc_date(raw, SOLD_AT).alias(SOLD_ON))
+
+
 def read_stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One stored warehouse table, ``dw_<table>``, of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{WAREHOUSE_PREFIX}{table}.parquet")
