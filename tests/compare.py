@@ -1,4 +1,4 @@
-"""Row-set comparison of Spark results with DuckDB results."""
+"""Row-set comparison of Spark results with DuckDB results. Decimals must agree to their last digit."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ def norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 6) + 0.0
     if isinstance(v, Decimal):
-        return round(float(v), 6) + 0.0
+        return v.normalize()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):

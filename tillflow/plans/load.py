@@ -334,10 +334,12 @@ def _max_id(df: DataFrame) -> int:
     return int(df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
 
-def merge_into(wh: Warehouse, lines: DataFrame, load_id: str | None = None) -> DataFrame:
+def merge_into(
+    wh: Warehouse, lines: DataFrame, load_id: str | None = None, alongside: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Merge a new extract into a warehouse, reusing stored ids of known keys; all five commit together.
 
-    Returns per table: distinct stored ids the accepted lines refer to, rows appended, max id after.
+    Rows of further tables given as ``alongside`` are part of the same commit. Returns per table: distinct stored ids the accepted lines refer to, rows appended, max id after.
     """
     checkpoint_dir(lines.sparkSession)
     ok, bad = split_rejected(lines, S.MAX_TEXT)
@@ -394,6 +396,7 @@ def merge_into(wh: Warehouse, lines: DataFrame, load_id: str | None = None) -> D
         raise LoadRefused(broken)
     for t in S.LOAD_ORDER:
         written.append(wh.write_folder(t, new_rows[t], S.BATCH_LIMITS[t]))
+    written += [wh.write_folder(t, rows) for t, rows in (alongside or {}).items()]
     wh.commit(written, load_id)
     inserted = {w.table: w.rows for w in written}
     reused = {
