@@ -1,6 +1,7 @@
 """Toxicity: held-out accuracy, and decoding of disguised words."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +42,12 @@ def test_odd_rows_and_labels(spark, plain):
     both = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, toxic int")
     assert fit_toxicity(docs, both).score(docs).count() == 5
     assert fit_toxicity(docs.limit(0), both).score(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_common_words_all_teach(spark):
+    # Made-up texts of the same forty words in any order; "blorgh" stands in for an insult.
+    random.seed(2)
+    common = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40)]
+    rows = [(i, " ".join(random.sample(common, 40) + ["blorgh"] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert "blorgh$" in fit_toxicity(table.drop("toxic"), table.drop("text")).lexicon

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.simhash import simhash_groups
 from tillflow.session import materialize
 
 #: Letters that a sign can stand for.
@@ -249,19 +250,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn a toxicity model: the character model from all documents, the rest from labelled ones.
 
     About ``max_rows`` labelled documents are used, drawn by a hash of their id; more do not make the fit
-    better. Of documents with the same rarest hash among their words, such as near copies, one counts. With no toxic or
-    no clean label every score is the share of toxic labels. Rows with a null id or label teach nothing.
+    better. Of near copies with the same label one counts. With no toxic or no clean label every score is the share
+    of toxic labels. Rows with a null id or label teach nothing.
     """
     spark = docs.sparkSession
     model = character_model(docs, text_col)
     labelled = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("labelled_id"), (F.col(label_col) > 0).cast("int").alias("toxic"))
     part = min(1.0, max_rows / max(1, labelled.count()))
     drawn = labelled.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(1_000_000 * part))
-    words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w))
+    found = materialize(
+        docs.select(F.col(id_col).alias("labelled_id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(drawn), "labelled_id")
+        .select("text", "toxic", F.xxhash64("text").alias("row")), "toxicity-labelled")
+    copies = simhash_groups(found, id_col="row").select(F.col("doc_id").alias("row"), "component_id").distinct()
     sample = materialize(
-        docs.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "labelled_id")
-        .withColumn("least", F.array_min(words)).dropDuplicates(["least", "toxic"])
-        .select("text", "toxic", F.pmod(F.xxhash64("least"), F.lit(2)).cast("int").alias("half")), "toxicity-sample")
+        found.join(copies, "row").dropDuplicates(["component_id", "toxic"])
+        .select("text", "toxic", F.pmod(F.xxhash64("component_id"), F.lit(2)).cast("int").alias("half")), "toxicity-sample")
     sizes = {(r["half"], r["toxic"]): r["count"] for r in sample.groupBy("half", "toxic").count().collect()}
     n, toxic = sum(sizes.values()), sum(v for (_, t), v in sizes.items() if t)
     share = toxic / n if n else 0.0
