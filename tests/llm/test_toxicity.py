@@ -3,10 +3,11 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillflow.llm.toxicity import character_model, fit_toxicity, restore
+from tillflow.llm.toxicity import character_model, fit_toxicity, restore, tokens_of
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +23,13 @@ def test_disguised_words_are_restored(plain, token, word):
     assert restore(token, character_model(plain)) == word
 
 
+@pytest.mark.parametrize("text, words", [("vexxnit", "vexnit"), ("blorrgh", "blorgh"), ("vexni+", "vexnit"), ("A b l o r g h", "a blorgh"), ("little garden!", "little garden"),
+                                         ("b  l o\tr g h", "blorgh"), ("b l o o r g h", "blorgh"), ("house/vexnit", "house vexnit"), ("(said", "said")])
+def test_plain_and_disguised_readings_compete(plain, text, words):
+    model = character_model(plain)
+    assert " ".join(restore(t, model) for t in tokens_of(pa.array([text]))[0].as_py()) == words
+
+
 def test_held_out_labels(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

@@ -2,7 +2,8 @@
 
 A text is taken as the output of a noisy channel: the writer meant a word and replaced letters by look-alikes
 (``1d10t``), put signs or blanks between them (``i d i o t``) or repeated them (``idiooot``). Every such token spans a
-lattice of readings, and Viterbi decoding under a character language model of the corpus picks the likeliest.
+lattice of readings, in which a sign or blank may also end a word, and Viterbi decoding under a character language
+model of the corpus picks the likeliest. That can be the plain one.
 Words restored this way are weighed with word beginnings that labelled documents show to be toxic.
 """
 
@@ -32,9 +33,12 @@ LOOKALIKES = {
 #: Log-probabilities of the channel's moves.
 REPLACED, REPEATED, INSERTED = math.log(0.2), math.log(0.3), math.log(0.1)
 GRAM, BINS = 4, 1 << 18
-SPACED = r"(?:^|\s)\S(?: \S){2,}(?:\s|$)"
-DISGUISE = re.compile(r"(.)\1(?:\1|.*(.)\2)")
-EDGES = " \t\n.,;:?\"'()[]{}<>«»“”„…&%*#~=-_/\\"
+#: Single characters set apart by white space, which ``JOINT`` stands for once they are one token.
+SPACED, JOINT = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)"), "\u2060"
+GAP = r"[\s\v\x1c-\x1f\x{85}\pZ]"
+MAYBE_SPACED = rf"(?:^|{GAP})\S(?:{GAP}+\S){{2}}(?:{GAP}|$)"
+REPEATS = re.compile(r"(.)\1")
+EDGES = " \t\n.,;:?\"')[]{}<>«»“”„…&%*#~=-_/\\" + JOINT
 
 
 def _bin(gram: str) -> int:
@@ -109,44 +113,51 @@ def character_model(docs: DataFrame, text_col: str = "text") -> CharacterModel:
 
 
 def decode(token: str, model: CharacterModel) -> str:
-    """The likeliest word behind a disguised token: Viterbi over the readings of each of its characters."""
-    paths = {"^": (0.0, "")}  # by the last characters read
+    """The likeliest words behind a disguised token: Viterbi over the readings of each of its characters."""
+    paths: dict[str, tuple[float, tuple | None]] = {"^": (0.0, None)}  # by the last characters read: score, and the letters on the way
     last = ""
     for c in token:
-        moves: dict[str, tuple[float, str]] = {}
+        moves: dict[str, tuple[float, tuple | None]] = {}
         readings = [(c, 0.0)] if c.isalpha() else [(x, REPLACED) for x in LOOKALIKES.get(c, "")]
-        skip = REPEATED if c == last else None if c.isalpha() else INSERTED
+        skip = 0.0 if c == JOINT else REPEATED if c == last else None if c.isalpha() else INSERTED
         for context, (score, out) in paths.items():
-            steps = [((context + x)[1 - GRAM:], score + cost + model.log_chance(context, x), out + x) for x, cost in readings]
+            steps = [((context + x)[1 - GRAM:], score + cost + model.log_chance(context, x), (out, x)) for x, cost in readings]
             if skip is not None:
                 steps.append((context, score + skip, out))
+            if not c.isalpha() and context != "^":
+                steps.append(("^", score + (0.0 if c == JOINT else INSERTED) + model.log_chance(context, "^"), (out, " ")))
             for state, value, word in steps:
                 if state not in moves or value > moves[state][0]:
                     moves[state] = value, word
-        paths, last = moves, c
-    return max((score + model.log_chance(context, "^"), out) for context, (score, out) in paths.items())[1]
+        # Blanks do not end a run of one letter.
+        paths, last = moves, last if c == JOINT else c
+    ends = [(score + (model.log_chance(context, "^") if context != "^" else 0.0), out) for context, (score, out) in paths.items()]
+    out, letters = max(ends, key=lambda end: end[0])[1], []
+    while out:
+        out, letter = out
+        letters.append(letter)
+    return "".join(reversed(letters)).strip()
 
 
 def restore(token: str, model: CharacterModel) -> str:
-    """A token of lower-case text as a plain word: itself unless its spelling looks disguised."""
-    core = token.lstrip(EDGES).rstrip(EDGES + "$!|+")
-    if core.isalpha() and not DISGUISE.search(core):
+    """A token of lower-case text as plain words, set apart by blanks: itself unless its spelling may be disguised."""
+    core = token.strip(EDGES)
+    if core.isalpha() and not REPEATS.search(core):
         return core
     return decode(core, model) if any(map(str.isalpha, core)) else ""
 
 
 def tokens_of(texts: pa.Array) -> pa.ListArray:
-    """Lower-case tokens of each text, cut at white space; single characters set apart by blanks are one token."""
+    """Lower-case tokens of each text, cut at white space; single characters set apart by white space are one token."""
     texts = pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
-    if pc.any(spaced := pc.match_substring_regex(texts, SPACED)).as_py():
-        join = re.compile(SPACED.replace(r"(?:^|\s)", r"(?<!\S)").replace(r"(?:\s|$)", r"(?!\S)"))
-        texts = pa.array([join.sub(lambda m: m[0].replace(" ", ""), t) if s else t for t, s in zip(texts.to_pylist(), spaced.to_pylist())], pa.string())
+    if pc.any(spaced := pc.match_substring_regex(texts, MAYBE_SPACED)).as_py():
+        texts = pa.array([SPACED.sub(lambda m: JOINT.join(m[0].split()), t) if s else t for t, s in zip(texts.to_pylist(), spaced.to_pylist())], pa.string())
     return pc.utf8_split_whitespace(texts)
 
 
-def beginnings(word: str) -> set[str]:
-    """What a word is known by: its first four, five and six letters, and all of it."""
-    return {word[:n] for n in (4, 5, 6) if len(word) > n} | {f"{word}$"} if len(word) > 2 else set()
+def beginnings(words: str) -> set[str]:
+    """What words are known by: the first four, five and six letters of each, and all of it."""
+    return {b for word in words.split() if len(word) > 2 for b in (*(word[:n] for n in (4, 5, 6) if len(word) > n), f"{word}$")}
 
 
 class Evidence(dict):
@@ -159,8 +170,8 @@ class Evidence(dict):
     def __missing__(self, token: str) -> float:
         if len(self) >= self.most:
             self.clear()
-        word = restore(token, self.model)
-        found = max(self.lexicon.get(b, 0.0) for b in beginnings(word)) if word[:3] in self.heads else 0.0
+        words = [w for w in restore(token, self.model).split() if w[:3] in self.heads]
+        found = sum(max((self.lexicon.get(b, 0.0) for b in beginnings(w)), default=0.0) for w in words)
         self[token] = found
         return found
 
