@@ -33,4 +33,6 @@ def test_surroundings_settle_doubt(spark):
     assert all(langs[i] == ("en" if i % 2 else "fr") for i in range(40))
     assert (langs[100], langs[101], langs[102]) == ("fr", "en", "fr")
     assert all(0.5 <= r["confidence"] <= 1 for r in found)
+    late = spark.createDataFrame([(1, None, f"<!--{'long ' * 1_000}--><html lang='fr'><p>12")], pages.select("page_id", "url", "html").schema)
+    assert page_languages(late, model).first()["declared"] == "fr"
     assert page_languages(pages.limit(0), model).count() == 0

@@ -110,7 +110,7 @@ def page_languages(pages: DataFrame, model: LanguageModel, id_col: str = "page_i
     """
     n = len(model.languages)
     shared = pages.sparkSession.sparkContext.broadcast((model.languages, model.chances))  # 65,536 numbers per language
-    declared = F.lower(F.regexp_extract(F.coalesce(F.substring(html_col, 1, 2000), F.lit("")), DECLARED, 1))
+    declared = F.lower(F.regexp_extract(F.coalesce(F.col(html_col).cast("string"), F.lit("")), DECLARED, 1))
     known = F.when(declared == "", "none").when(declared.isin(model.languages), declared).otherwise("other")
     scored = materialize(pages.select(
         F.col(html_col).cast("string").alias("html"), F.col(id_col).cast("long").alias("page_id"),
