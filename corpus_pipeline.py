@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import decontamination, exact_dedup, jobs, mixing, simhash, toxicity
+from tillflow.operators.keys import row_key
 from tillflow.session import materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model learned from the labels calls toxic."""
     model = toxicity.fit_toxicity(docs, jobs.read(spark, sf_dir, "labels"))
-    toxic = materialize(model.score(docs).where("score >= 0.7").select(F.col("doc_id").alias("toxic_id")).distinct(), "toxic")
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("toxic_id")), "left_anti")
+    key = row_key("doc_id", "text")
+    scores = model.score(docs.select(key.alias("doc_id"), "text"))
+    toxic = materialize(scores.where("score >= 0.7").select(F.col("doc_id").alias("toxic_key")).distinct(), "toxic")
+    return docs.join(toxic, key == F.col("toxic_key"), "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_contaminated_documents_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([("q", passage)], "item_id string, text string")
     kept = drop_contaminated(docs, bench)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {3, 4}
+    assert kept.columns == docs.columns and {(r["doc_id"], r["text"]) for r in kept.collect()} == {rows[2], rows[3], (None, "fine")}
     assert drop_contaminated(docs, bench.limit(0)).count() == 6 and drop_contaminated(docs.limit(0), bench).count() == 0
 
 

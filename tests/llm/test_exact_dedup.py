@@ -42,4 +42,5 @@ def test_null_and_repeated_ids(spark):
     assert len(found) == len(rows)
     assert sum(r["kept"] for r in found) == 5
     assert {(r["keep_id"], r["group_size"]) for r in found if r["text_sha256"] == hashlib.sha256(b"a").hexdigest()} == {(3, 3)}
+    assert sorted(r["text"].lower() for r in drop_exact_duplicates(docs).collect()) == ["a", "b", "c", "x", "y"]
     assert exact_duplicates(docs.limit(0)).count() == 0 and drop_exact_duplicates(docs.limit(0)).count() == 0

@@ -76,6 +76,9 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (7, "a b c d"), (7, "a b c d"), (None, "x y z")], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in simhash_groups(docs).collect()) == [(0, 0), (0, 7), (7, 7), (7, 7)]
     assert simhash_groups(docs.limit(0)).count() == 0
+    # The copy of 2 goes, but not the other text with its id.
+    docs = spark.createDataFrame([(2, "a b c d"), (4, "A b c d"), (4, "p q r s"), (None, "a b c d"), (None, "x y z")], "doc_id long, text string")
+    assert {tuple(r) for r in drop_near_duplicates(docs).collect()} == {(2, "a b c d"), (4, "p q r s"), (None, "x y z")}
 
 
 def test_components_of_long_chains(spark):

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.keys import row_key
 from tillflow.session import materialize
 
 #: Byte map that lower-cases A-Z, keeps digits, letters and all of UTF-8 beyond ASCII, and blanks the rest.
@@ -184,6 +185,7 @@ def contaminated():
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of which less than a twentieth is benchmark text; columns unchanged."""
-    found = find_benchmark_passages(positional_index(docs), benchmark)
-    bad = materialize(found.where(contaminated()).select(F.col("doc_id").alias("bad_id")).distinct(), "contaminated")
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    key = row_key("doc_id", "text")
+    found = find_benchmark_passages(positional_index(docs.select(key.alias("doc_id"), "text")), benchmark)
+    bad = materialize(found.where(contaminated()).select(F.col("doc_id").alias("bad_key")).distinct(), "contaminated")
+    return docs.join(bad, key == F.col("bad_key"), "left_anti")

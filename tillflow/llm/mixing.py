@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.keys import dense_ids
+from tillflow.operators.keys import dense_ids, row_key
 from tillflow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -157,6 +157,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how often each is to be repeated."""
-    plan = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("n_copies"))
-    joined = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
+    key = row_key("doc_id", "text", "source")
+    plan = mix_sources(docs.select(key.alias("doc_id"), "text", "source")).where("copies > 0").groupBy(
+        F.col("doc_id").alias("taken_key")).agg(F.max("copies").alias("n_copies"))
+    joined = docs.join(plan, key == F.col("taken_key")).drop("taken_key")
     return joined.drop("copies").withColumnRenamed("n_copies", "copies")

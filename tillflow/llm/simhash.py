@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import connected_components
+from tillflow.operators.keys import row_key
 from tillflow.session import materialize
 
 #: For each byte value, eight byte lanes holding its bits, lowest first.
@@ -173,7 +174,13 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents with one, that of the smallest id, left of each group of near duplicates; columns unchanged."""
-    groups = simhash_groups(docs, **options)
-    others = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")), "near-copies")
-    return docs.join(others, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """The documents with one, that of the smallest id, left of each group of near duplicates; columns unchanged.
+
+    A null id is the largest. Rows that repeat both id and text count as one document and stay or go together.
+    """
+    key = row_key("doc_id", "text")
+    groups = simhash_groups(docs.select(key.alias("doc_id"), "text"), **options).select(F.col("doc_id").alias("member"), "component_id")
+    ids = docs.select(key.alias("key"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    first = F.min(F.struct("unnamed", "doc_id", "key"))["key"]
+    stay = materialize(groups.join(ids, F.col("member") == F.col("key")).groupBy("component_id").agg(first.alias("stays")), "near-kept")
+    return docs.join(stay, key == F.col("stays"), "left_semi")

@@ -63,6 +63,14 @@ def dense_ids(
     )
 
 
+def row_key(*cols: str) -> Column:
+    """A 64-bit key of what a row says in ``cols``, for tables whose ids may be null or repeated.
+
+    It needs no stored numbering and is the same whenever the row is read. Rows equal in all columns share it.
+    """
+    return F.xxhash64(*cols)
+
+
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
