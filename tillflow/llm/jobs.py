@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, exact_dedup, language, main_text, mixing, simhash, site_lines, toxicity, warc
-from tillflow.session import work_dir
+from tillflow.llm import (
+    decontamination, exact_dedup, filter_audit, language, main_text, manifest, mixing, simhash, site_lines, token_store, toxicity, warc,
+)
+from tillflow.session import materialize, work_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +77,37 @@ def clean_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, by its text, its markup and its site."""
     return language.page_languages(read(spark, data_dir, "pages"), language.fit_languages(read(spark, data_dir, "documents")))
+
+
+def audit_text_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and how many good and toxic documents go with it."""
+    measured = filter_audit.measure_texts(read(spark, data_dir, "documents"))
+    labels = read(spark, data_dir, "labels")
+    labelled = {
+        name: materialize(measured.join(labels.where(chosen).select("doc_id"), "doc_id", "left_semi").select("row"), name)
+        for name, chosen in {"good": "quality = 1", "toxic": "toxic = 1"}.items()}
+    return filter_audit.audit_filters(measured, filter_audit.text_filters(measured), labelled)
+
+
+def store_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Store all documents as token ids and list what reading the store back finds.
+
+    ``tokenizer_file`` is by default the byte-level one in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = work_dir(spark, "tokens")
+    token_store.write_tokens(read(spark, data_dir, "documents"), folder,
+                             tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every document against a manifest of the table, after a third of them were tampered with.
+
+    Tampering turns the capitals A-Z of a text into small letters, for one id in three.
+    """
+    docs = read(spark, data_dir, "documents")
+    fields = lambda text: manifest.leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    tampered = F.translate("text", exact_dedup.UPPER, exact_dedup.LOWER)
+    leaf = docs.select("doc_id", F.col("lang").alias("grp"), fields(F.col("text")).alias("leaf"),
+                       F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, fields(tampered)).alias("changed"))
+    return manifest.verify_rows(materialize(leaf.select("doc_id", "grp", "leaf", F.coalesce("changed", "leaf").alias("claimed")), "row-digests"))
