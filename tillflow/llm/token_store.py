@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +43,21 @@ CUTS = np.zeros((7, 7), bool)
 CUTS[LETTER, [DIGIT, SIGN, QUOTE]] = CUTS[DIGIT, [LETTER, SIGN, QUOTE]] = CUTS[SIGN, [LETTER, DIGIT]] = True
 CUTS[LETTER:SPACE, SPACE:] = CUTS[BREAK, LETTER:SPACE] = True
 
+#: One or more letters after at most one blank, as UTF-8 bytes.
+WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+#: How byte-level models spell each byte of such words: a visible character of Latin-1 as itself, the others as U+0100 and on.
+SPELLING = np.arange(256, dtype="<u2")
+HIDDEN = [c for c in range(256) if not (33 <= c <= 126 or 161 <= c <= 172 or c >= 174)]
+SPELLING[HIDDEN] = 256 + np.arange(len(HIDDEN))
+SPELLING[10] = 10  # set between words
+
+
+def byte_strings(values: pa.BinaryArray) -> list[bytes]:
+    """The values of an array without nulls; several times faster than ``to_pylist`` for short ones."""
+    ends = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1].tolist()
+    data = values.buffers()[2].to_pybytes() if len(values) else b""
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
+
 
 def piece_ends(data: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
     """Ends of pieces that a byte-level tokenizer codes alike alone and inside their text.
@@ -85,18 +102,20 @@ class Encoder:
         self.known: dict[bytes, int] = {}
         self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
-    def learn(self, pieces: list[bytes]) -> None:
+    def learn(self, pieces: pa.Array) -> None:
         """Code new pieces. A plain word is a single piece for the model too, which saves cutting it up again."""
-        words = [p for p in pieces if p.removeprefix(b" ").isalpha()] if self.in_pieces else []
-        others = [p for p in pieces if not p.removeprefix(b" ").isalpha()] if self.in_pieces else pieces
-        ids, sizes, tokenize = [], [], self.tokenizer.model.tokenize
-        for word in b"\n".join(words).decode().replace(" ", "\u0120").split("\n") if words else ():  # how byte-level models write a blank
-            tokens = tokenize(word)
-            sizes.append(len(tokens))
-            ids += [t.id for t in tokens]
-        for coded in self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in others], add_special_tokens=False):
+        plain = pc.match_substring_regex(pieces, WORD) if self.in_pieces else pa.array([False] * len(pieces))
+        words, others = byte_strings(pieces.filter(plain)), byte_strings(pieces.filter(pc.invert(plain)))
+        ids, sizes, tokenize, number = [], [], self.tokenizer.model.tokenize, attrgetter("id")
+        spelt = SPELLING[np.frombuffer(b"\n".join(words), np.uint8)].tobytes().decode("utf-16-le")
+        for word in spelt.split("\n") if words else ():
+            coded = tokenize(word)
             sizes.append(len(coded))
-            ids += coded.ids
+            ids.extend(map(number, coded))
+        for i in range(0, len(others), 5000):
+            for coded in self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in others[i:i + 5000]], add_special_tokens=False):
+                sizes.append(len(coded))
+                ids += coded.ids
         self.known |= zip(words + others, range(len(self.known), len(self.known) + len(pieces)))
         self.ids = np.concatenate([self.ids, np.array(ids, "<u4")])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.array(sizes, np.int64))])
@@ -112,11 +131,12 @@ class Encoder:
                     ends = ends[(ends <= text_ends[i] - len(texts[i])) | (ends >= text_ends[i])]
         offsets = np.concatenate([[0], ends]).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-        different = pieces.dictionary.to_pylist()
+        different = byte_strings(pieces.dictionary)
         if len(self.known) > self.known_pieces:
             self.forget()
-        self.learn([p for p in different if p not in self.known])
-        piece = np.array([self.known[p] for p in different], np.int64)[pieces.indices.to_numpy()]
+        if missing := [i for i, p in enumerate(different) if p not in self.known]:
+            self.learn(pieces.dictionary.take(pa.array(missing)))
+        piece = np.array([self.known[p] for p in different], np.int32)[pieces.indices.to_numpy()]
         sizes = self.ends[piece + 1] - self.ends[piece]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.ends[piece] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
@@ -127,8 +147,8 @@ class Encoder:
 def compress(ids: np.ndarray, terminals: int, least: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the rules (left and right symbol), the number of ids each stands for, and the compressed sequence.
 
-    Each step replaces the pairs that occur at least a quarter as often as the most frequent one, and never under ``least``
-    times. Where two of them overlap, the more frequent wins. It ends when a step would save less than one symbol in 200.
+    Each step replaces the pairs that occur at least a sixteenth as often as the most frequent one, and never under ``least``
+    times. Where two of them overlap, the more frequent wins. It ends when a step would save less than one symbol in 100.
     """
     symbol, pair, bits = (np.uint16, np.uint32, 16) if terminals <= 60_000 else (np.uint32, np.uint64, 32)
     slot_bits = 16
@@ -136,7 +156,7 @@ def compress(ids: np.ndarray, terminals: int, least: int = 16) -> tuple[np.ndarr
     while len(seq) > 1 and (free := min((1 << bits) - terminals - len(rules), 1 << slot_bits)) > 0:
         pairs = (seq[:-1].astype(pair) << pair(bits)) | seq[1:]
         found, counts = np.unique(pairs, return_counts=True)
-        often = np.flatnonzero(counts >= max(least, counts.max() // 4))
+        often = np.flatnonzero(counts >= max(least, counts.max() // 16))
         if not len(often):
             break
         often = often[np.argsort(counts[often], kind="stable")][-free:]
@@ -154,7 +174,7 @@ def compress(ids: np.ndarray, terminals: int, least: int = 16) -> tuple[np.ndarr
         best[1:] &= gain[1:] > gain[:-1]
         uses = np.bincount(slots[best], minlength=1 << slot_bits)
         taken = np.flatnonzero(uses >= least // 4)
-        if 200 * uses[taken].sum() < len(seq):
+        if 100 * uses[taken].sum() < len(seq):
             break
         best &= uses[slots] >= least // 4
         number = np.zeros(1 << slot_bits, symbol)
@@ -204,7 +224,7 @@ def _write(spec: str, end_id: int, shard_ids: int, text_bytes: int = 4_000_000):
         encoder, part, start, held = Encoder(spec, end_id), TaskContext.get().partitionId(), 0, 0
         ids, coded = [], []
         for batch in batches:
-            sizes = np.cumsum([len(t) for t in batch.column(1).cast(pa.binary()).fill_null(b"").to_pylist()]) // text_bytes
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)) // text_bytes
             for _, at in sorted({int(s): i for i, s in reversed(list(enumerate(sizes)))}.items()):
                 some = batch.slice(at, int(np.searchsorted(sizes, sizes[at], side="right")) - at)
                 for doc_id, code in zip(some.column(0).to_pylist(), encoder.encode([t or b"" for t in some.column(1).to_pylist()])):
