@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from tillflow.plans.quality import late_lines_by_month
 from tillflow.sources.receipts import SchemaMismatch, conform_receipts
 
 
@@ -42,3 +43,18 @@ def test_unreadable_column_is_named(spark):
 def test_optional_timestamp_may_be_absent(spark):
     out = conform_receipts(_frame(spark, drop=("EXTRACTED_AT",)))
     assert out.columns[-1] == "EXTRACTED_AT" and out.collect()[0].EXTRACTED_AT is None
+
+
+def test_times_without_a_zone_are_utc_in_any_session(spark, small_dir):
+    spark.sql("SELECT TIMESTAMP_NTZ'2026-03-29 02:30:00.123456' t").createOrReplaceTempView("one_time")  # a time that clocks skip in Paris
+    frame = _frame(spark, drop=("EXTRACTED_AT",)).crossJoin(spark.table("one_time").withColumnRenamed("t", "EXTRACTED_AT"))
+    found = []
+    for zone in ("UTC", "America/New_York", "Europe/Paris"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            late = late_lines_by_month(spark, small_dir).selectExpr("month", "lines", "late_lines", "unix_micros(latest_export) t")
+            found.append((conform_receipts(frame).selectExpr("unix_micros(EXTRACTED_AT) t").first().t, sorted(map(tuple, late.collect()))))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0][0] == 1774751400123456
+    assert found[0] == found[1] == found[2]

@@ -8,14 +8,15 @@ that break a rule, either in the stored tables or in a batch about to be appende
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.functions.prices import price_fits, stored_price
-from tillflow.operators.integrity import duplicate_ids, null_counts, orphans, too_long
-from tillflow.plans.normalise import ACCEPTED_LINES_SQL, FACT_TRANSACTION_SQL, QUANTITY, CompatBuild, StrictBuild, line_groups
+from tillflow.operators.integrity import null_counts, orphans, too_long
+from tillflow.plans.normalise import ACCEPTED_LINES_SQL, FACT_TRANSACTION_SQL, QUANTITY, CompatBuild, StrictBuild, line_groups, set_sizes
 from tillflow.session import work_dir
 from tillflow.sources.receipts import read_receipt_lines, read_stored_warehouse
 from tillflow.sources.receipts import read_receipts as _read_receipts
@@ -87,21 +88,25 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(read_stored_warehouse(spark, data_dir), names=STORED_NAMES)
 
 
-def batch_key_collisions(stored: dict[str, DataFrame], batch: dict[str, DataFrame]) -> DataFrame:
-    """Ids that occur more than once among stored and batch ids of each table together."""
-    both = {
-        STORED_NAMES[t]: stored[t].select(F.col("id").cast("bigint").alias("id")).unionByName(
-            batch[t].select(F.col("id").cast("bigint").alias("id"))
-        )
-        for t in S.REPORT_ORDER
-    }
-    return duplicate_ids(both)
+def batch_key_collisions(stored: dict[str, DataFrame], batch_sizes: DataFrame) -> DataFrame:
+    """Stored ids that occur more than once, together with a batch whose tables are numbered from 1.
+
+    ``batch_sizes`` has the ``name`` and ``size`` of each table of the batch. Its ids are known from that, so it need not be numbered.
+    """
+    ids = [stored[t].select(F.lit(t).alias("name"), F.col("id").cast("bigint").alias("id")) for t in S.REPORT_ORDER]
+    both = reduce(DataFrame.unionByName, ids).where("id IS NOT NULL").groupBy("name", "id").agg(F.count(F.lit(1)).alias("n"))
+    # One row per table.
+    occurrences = F.col("n") + F.col("id").between(1, F.col("size")).cast("bigint")
+    return both.join(F.broadcast(batch_sizes.select("name", "size")), "name").select(
+        F.concat(F.lit("dw_"), "name").alias("table_name"), "id", occurrences.alias("occurrences")).where("occurrences > 1")
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that would repeat if the strictly normalised extract were appended to the stored tables."""
-    build = StrictBuild(read_receipt_lines(spark, data_dir).where(accepted()))
-    return batch_key_collisions(read_stored_warehouse(spark, data_dir), build.tables())
+    sizes = set_sizes(read_receipt_lines(spark, data_dir).where(accepted()), {
+        "client": [S.CLI_ID], "famille": [S.FAMILLE], "libelle": list(S.PRODUCT_KEY), "ticket": list(S.RECEIPT_KEY),
+        "transaction": list(S.SALE_COLUMNS)})
+    return batch_key_collisions(read_stored_warehouse(spark, data_dir), sizes)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,22 @@ def line_groups(src: DataFrame, keys: list[str], pos: str | None = S.SRC_POS) ->
     return src.groupBy(*keys).agg(*aggs)
 
 
+def set_sizes(lines: DataFrame, sets: dict[str, list[str]], with_null: tuple[str, ...] = ()) -> DataFrame:
+    """How many distinct keys each named set of columns has, and how many lines they cover, from one scan.
+
+    Returns ``name``, ``size`` and ``lines``, zeros included. Keys with a missing value count only for the sets in ``with_null``.
+    """
+    cols = list(dict.fromkeys(c for keys in sets.values() for c in keys))
+    grouped = lines.groupingSets(list(sets.values()), *cols).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("set"))
+    aggs = []
+    for name, keys in sets.items():
+        left_out = sum(1 << i for i, c in enumerate(reversed(cols)) if c not in keys)
+        counts = (F.col("set") == left_out) & (F.lit(True) if name in with_null else present(*keys))
+        aggs.append(F.struct(F.lit(name).alias("name"), F.count_if(counts).alias("size"),
+                             F.coalesce(F.sum(F.when(counts, F.col("n"))), F.lit(0)).alias("lines")))
+    return grouped.agg(F.array(*aggs).alias("sets")).select(F.inline("sets"))
+
+
 def number_facts(facts: DataFrame) -> DataFrame:
     """Number fact rows 1..N by (ticket_id, libelle_id, price, quantity)."""
     return dense_ids(facts, ["ticket_id", "libelle_id", "price", "quantity"]).select(
@@ -326,26 +342,13 @@ def line_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the five entity sets the original extract step takes from the raw lines."""
-    lines = read_receipt_lines(spark, data_dir)
-    tx_keys = [S.CLI_ID, S.TICKET_ID, S.LIBELLE, S.PRIX_NET]
-
-    def size(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(name).alias("entity"), "row_count", F.lit(None).cast("bigint").alias("units")
-        )
-
-    tx = (
-        line_groups(lines.where(present(*tx_keys)), tx_keys, None)
-        .agg(F.count(F.lit(1)).alias("row_count"), F.sum(QUANTITY).alias("units"))
-        .select(F.lit("transactions").alias("entity"), F.col("row_count").cast("bigint"), F.col("units").cast("bigint"))
-    )
-    return (
-        size("clients", lines.select(S.CLI_ID).distinct())
-        .unionByName(size("tickets", lines.where(present(*S.RECEIPT_KEY)).select(*S.RECEIPT_KEY).distinct()))
-        .unionByName(size("famille", lines.select(S.FAMILLE).distinct()))
-        .unionByName(size("libelle", lines.where(present(*S.PRODUCT_KEY)).select(*S.PRODUCT_KEY).distinct()))
-        .unionByName(tx)
-    )
+    sets = {
+        "clients": [S.CLI_ID], "tickets": list(S.RECEIPT_KEY), "famille": [S.FAMILLE], "libelle": list(S.PRODUCT_KEY),
+        "transactions": [S.CLI_ID, S.TICKET_ID, S.LIBELLE, S.PRIX_NET],
+    }
+    sizes = set_sizes(read_receipt_lines(spark, data_dir), sets, with_null=("clients", "famille"))
+    units = F.when(F.col("name") == "transactions", F.col("lines"))
+    return sizes.select(F.col("name").alias("entity"), F.col("size").alias("row_count"), units.alias("units"))
 
 
 def normalise_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def conform_receipts(df: DataFrame) -> DataFrame:
     names = set(df.columns)
     cols = [F.col(c).cast(t).alias(c) for c, t in S.REQUIRED_INPUT.items()]
     ts = S.EXTRACTED_AT
-    cols.append(F.col(ts).cast(T.TimestampType()).alias(ts) if ts in names else F.lit(None).cast(T.TimestampType()).alias(ts))
+    cols.append((_utc_instant(df, ts) if ts in names else F.lit(None).cast(T.TimestampType())).alias(ts))
     return df.select(*cols)
 
 
@@ -72,6 +72,14 @@ def read_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_receipts(spark, receipt_lines_path(data_dir))
 
 
+def _utc_instant(df: DataFrame, name: str) -> Column:
+    """A timestamp column as an instant; times without a zone are UTC, whatever the time zone of the session."""
+    if not isinstance(df.schema[name].dataType, T.TimestampNTZType):
+        return F.col(name)
+    days, clock = F.unix_date(F.to_date(name)), (F.hour(name) * 60 + F.minute(name)) * 60 + F.extract(F.lit("SECOND"), F.col(name))
+    return F.timestamp_micros(((days.cast("bigint") * 86_400 + clock) * 1_000_000).cast("bigint"))
+
+
 def _utc_date(df: DataFrame, name: str) -> Column:
     """The UTC date of a timestamp column, whatever the time zone of the session."""
     if isinstance(df.schema[name].dataType, T.TimestampNTZType):
