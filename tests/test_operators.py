@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.integrity import duplicate_ids, null_counts, orphans, too_long
-from tillflow.operators.keys import dense_ids, lookup_key
+from tillflow.operators.keys import Ranges, dense_ids, lookup_key, nested_ids, ordered_ids
+from tillflow.plans.normalise import fact_transaction
 
 
 def test_dense_ids_number_rows_in_order_without_gaps(spark):
@@ -64,3 +66,34 @@ def test_null_counts_and_lengths(spark):
     assert counts == {"a": (2, False), "b": (1, True)}
     long = too_long(df, "pos", ["a", "b"]).collect()
     assert [(r.pos, r.column_name, r.length) for r in long] == [(1, "b", 256)]
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 8, 50])
+def test_ids_without_a_copy_follow_the_order(spark, ranges):
+    rnd = random.Random(ranges)
+    # Half of all rows share one number; the made-up texts hold nulls, the empty text and text that only bytes order.
+    rows = {(7 if rnd.random() < 0.5 else rnd.choice([None, *range(-40, 40)]), rnd.choice([None, "", "é", "z", "Z", "\x00"]), rnd.randrange(60)) for _ in range(2000)}
+    df = spark.createDataFrame(list(rows), "k bigint, t string, n int").repartition(6)
+    want = sorted(rows, key=lambda r: tuple((v is not None, v.encode() if isinstance(v, str) else v) for v in r))
+    numbered = ordered_ids(df, ["k", "t", "n"], start=5, ranges=ranges)
+    for _ in range(2):
+        assert [(r.k, r.t, r.n) for r in sorted(numbered.collect(), key=lambda r: r.id)] == want
+    assert sorted(r.id for r in numbered.collect()) == list(range(5, 5 + len(rows)))
+    cut = Ranges(df, ["k", "t", "n"], ranges)
+    assert df.select(cut.index().alias("r")).groupBy("r").count().agg(F.max("count")).first()[0] <= 2.5 * len(rows) / ranges + 30
+    assert ordered_ids(df.limit(0), ["k"]).count() == 0
+
+
+def test_groups_and_rows_numbered_at_once(spark):
+    rows = [(k, n) for k in (None, *range(30)) for n in range(0 if k is None else k % 4 + 1)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k int, n int").repartition(5)
+    want = sorted(rows, key=lambda r: (r[0] is not None, r))
+    groups = list(dict.fromkeys(k for k, _ in want))
+    got = sorted((r.id, r.g, r.k, r.n) for r in nested_ids(df, ["k"], ["n"], "g").collect())
+    assert got == [(i + 1, groups.index(k) + 1, k, n) for i, (k, n) in enumerate(want)]
+    assert nested_ids(df.limit(0), ["k"], ["n"], "g").count() == 0
+
+
+def test_facts_are_numbered_without_a_stored_copy(spark, small_dir):
+    plan = fact_transaction(spark, small_dir)._jdf.queryExecution().toString()
+    assert "receipt_lines.parquet" in plan and "tillflow-ids" not in plan

@@ -10,11 +10,16 @@ order with every step distributed:
    evaluation could split rows differently (the written table survives the loss of an executor);
 4. count rows per partition, a frame with one row per partition, and take a running sum;
 5. broadcast those offsets back: id = offset + local index + start.
+
+Where the order tells all rows apart, ``Ranges`` numbers them without that copy. It cuts the order at fixed points taken from a
+sample, so that every evaluation splits the rows alike, and adds a row number within each range to the count of all rows before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +68,75 @@ def dense_ids(
     )
 
 
+class Ranges:
+    """Fixed ranges of an order, each with about the same number of rows.
+
+    ``order_by`` names columns; nulls come first. The cut points come from the rows with the smallest hashes, a
+    sample that is the same on every evaluation and holds at most ``SAMPLE`` rows per range.
+    """
+
+    SAMPLE = 50
+
+    def __init__(self, df: DataFrame, order_by: Sequence[str], ranges: int | None = None, sample_by: Sequence[str] | None = None):
+        self.order_by = list(order_by)
+        n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hashed = F.xxhash64(*(sample_by or order_by))
+        sample = df.select(*order_by, hashed.alias("__hash")).orderBy("__hash").limit(self.SAMPLE * n).orderBy(*order_by).collect()
+        cuts = dict.fromkeys(tuple(sample[len(sample) * i // n])[:-1] for i in range(1, n)) if sample else {}
+        self.types = [df.schema[c].dataType for c in order_by]
+        self.cuts = list(cuts)
+
+    def index(self) -> Column:
+        """The number of the range a row lies in, from 0. Looks at groups of cut points first, then within one group."""
+        if not self.cuts:
+            return F.lit(0)
+        key = F.struct(*(F.col(c).alias(f"k{i}") for i, c in enumerate(self.order_by)))
+        cuts = [F.struct(*(F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(cut, self.types)))) for cut in self.cuts]
+        width = ceil(len(cuts) ** 0.5)
+        firsts, groups = F.array(*cuts[::width]), F.array(*(F.array(*cuts[i:i + width]) for i in range(0, len(cuts), width)))
+        passed = lambda some: F.size(F.filter(some, lambda cut: cut <= key))
+        group = passed(firsts)
+        return F.when(group > 0, (group - 1) * width + passed(F.element_at(groups, group))).otherwise(0)
+
+
+def before_ranges(counts: dict[int, int], index: Column) -> Column:
+    """The sum of ``counts`` over all ranges before that of a row; at most one count per range."""
+    sums = list(accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=0))
+    return F.element_at(F.array(*(F.lit(n).cast("bigint") for n in sums)), index + 1)
+
+
+def ordered_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", start: int = 1, ranges: int | None = None) -> DataFrame:
+    """Like ``dense_ids`` for rows that differ in ``order_by``, without a stored copy of them.
+
+    Ids are the same on every evaluation of ``df`` that gives the same rows. ``df`` is evaluated twice here, for
+    the cut points and the counts, and once more by whatever reads the result.
+    """
+    cut = Ranges(df, order_by, ranges)
+    ranged = df.withColumn(_PART, cut.index())
+    counts = {r[0]: r[1] for r in ranged.groupBy(_PART).count().collect()}
+    ranged = ranged.repartitionById(len(cut.cuts) + 1, F.col(_PART))
+    number = F.row_number().over(Window.partitionBy(_PART).orderBy(*order_by))
+    return ranged.withColumn(id_col, number + before_ranges(counts, F.col(_PART)) + F.lit(start - 1)).drop(_PART)
+
+
+def nested_ids(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], group_col: str, id_col: str = "id") -> DataFrame:
+    """Number groups of rows and the rows themselves at once, both from 1 and without gaps.
+
+    Groups are rows equal in ``group_by``, numbered in that order as ``group_col``. Rows follow each other by group and
+    then by ``order_by``, which has to tell the rows of a group apart. No group is split between tasks. As with ``ordered_ids``, no
+    copy is stored and ``df`` is evaluated twice here.
+    """
+    cut = Ranges(df, group_by, sample_by=[*group_by, *order_by])
+    ranged = df.withColumn(_PART, cut.index())
+    counts = ranged.groupBy(_PART, *group_by).count().groupBy(_PART).agg(F.count(F.lit(1)), F.sum("count")).collect()
+    within = Window.partitionBy(_PART)
+    index = F.col(_PART)
+    numbered = ranged.repartitionById(len(cut.cuts) + 1, index).withColumn(
+        id_col, F.row_number().over(within.orderBy(*group_by, *order_by)) + before_ranges({r[0]: r[2] for r in counts}, index))
+    return numbered.withColumn(
+        group_col, F.dense_rank().over(within.orderBy(*group_by)) + before_ranges({r[0]: r[1] for r in counts}, index)).drop(_PART)
+
+
 def row_key(*cols: str) -> Column:
     """A 64-bit key of what a row says in ``cols``, for tables whose ids may be null or repeated.
 

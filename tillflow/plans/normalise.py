@@ -10,7 +10,7 @@ Two builds share the operators:
 
 Surrogate ids: clients and families by first appearance in the extract (smallest SRC_POS),
 receipts and products in sorted natural-key order, facts by (ticket_id, libelle_id, price,
-quantity). Every numbering is the distributed ``dense_ids``.
+quantity). Every numbering is distributed; only that of the compat facts stores a copy of its rows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillflow import schema as S
 from tillflow.functions.rules import accepted, present, rejection_reason
 from tillflow.functions.text import decimal_text, escape_quotes
-from tillflow.operators.keys import dense_ids, lookup_key
+from tillflow.operators.keys import dense_ids, lookup_key, nested_ids, ordered_ids
 from tillflow.sources.receipts import read_receipt_lines
 
 FIRST_POS = "FIRST_POS"
@@ -46,12 +46,12 @@ def split_rejected(lines: DataFrame, max_text: int | None = None) -> tuple[DataF
 def first_seen_ids(src: DataFrame, key: str, pos: str) -> DataFrame:
     """One row per distinct ``key`` (null is one value), numbered 1..N by smallest ``pos``."""
     seen = src.groupBy(key).agg(F.min(pos).alias(FIRST_POS))
-    return dense_ids(seen, [FIRST_POS]).drop(FIRST_POS)
+    return ordered_ids(seen, [FIRST_POS]).drop(FIRST_POS)
 
 
 def sorted_ids(src: DataFrame, keys: list[str]) -> DataFrame:
     """One row per distinct ``keys`` combination, numbered 1..N in ascending key order."""
-    return dense_ids(src.select(*keys).distinct(), keys)
+    return ordered_ids(src.select(*keys).distinct(), keys)
 
 
 def line_groups(src: DataFrame, keys: list[str], pos: str | None = S.SRC_POS) -> DataFrame:
@@ -155,14 +155,12 @@ class StrictBuild:
 
     @cached_property
     def facts(self) -> DataFrame:
+        # Receipts and products are numbered in the order of their keys, so the order of the keys is that of the ids.
         groups = self.groups if self.shared_groups else line_groups(self.lines, list(S.SALE_COLUMNS), None)
-        linked = lookup_key(groups, self.receipts, list(S.RECEIPT_KEY), "ticket_id", keep_natural=False)
-        linked = lookup_key(linked, self.products, list(S.PRODUCT_KEY), "libelle_id")
-        return number_facts(
-            linked.select(
-                "ticket_id", "libelle_id", F.col(S.PRIX_NET).alias("price"), F.col(QUANTITY).cast("int").alias("quantity")
-            )
-        )
+        keyed = nested_ids(groups, S.RECEIPT_KEY, [*S.PRODUCT_KEY, S.PRIX_NET], "__ticket")
+        products = sorted_ids(self._src()[0], list(S.PRODUCT_KEY)).withColumnRenamed("id", "libelle_id")
+        return keyed.join(products, list(S.PRODUCT_KEY)).select(
+            "id", "libelle_id", F.col("__ticket").alias("ticket_id"), F.col(QUANTITY).cast("int").alias("quantity"), F.col(S.PRIX_NET).alias("price"))
 
     def tables(self) -> dict[str, DataFrame]:
         """The five tables in the stored column names; prices stay doubles."""
@@ -294,7 +292,7 @@ def fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt-line facts: units of one product at one exact price on one receipt."""
     build = _strict(spark, data_dir, shared=True)
     try:
-        return build.facts  # already written, so the shared groups can go
+        return build.facts  # the groups served to find the ids; whoever reads the facts groups the lines once more
     finally:
         build.release()
 
