@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -78,6 +79,42 @@ def test_restart_after_stop_equals_one_clean_run(spark, lines, stop_after):
         assert ok, why
 
 
+def test_restart_writes_only_the_missing_batches(spark, lines):
+    wh, n = fresh(spark), load.strict_batch(lines).tables["transaction"].count()
+    # Receipt lines go in four batches, the other tables in one or two each; the stop falls between two batches of lines.
+    with pytest.raises(load.Interrupted):
+        load.run_etl_into(wh, lines, load_id="big", stop_after=7, stage_ids=n // 4 + 1)
+    before = {(w.table, w.first_id): w.folder for w in wh.staged("big")}
+    assert len(before) == 7 and len([t for t, _ in before if t == "transaction"]) in (1, 2, 3)
+    assert all(r[1] == 0 for r in summary(wh))  # nothing shows before the load is whole
+    again = Warehouse(spark, wh.root)
+    sizes = {r.table_name: r.row_count for r in load.run_etl_into(again, lines, load_id="big", stage_ids=n // 4 + 1).collect()}
+    kept = [f for t in S.REPORT_ORDER for f in again.committed_folders(t)]
+    assert set(before.values()) <= set(kept) and len(again.committed_folders("transaction")) == 4
+    assert {t: again.read(t).count() for t in S.REPORT_ORDER} == {t: sizes[t] for t in S.REPORT_ORDER}
+    clean = fresh(spark)
+    load.run_etl_into(clean, lines)
+    assert summary(again) == summary(clean)
+
+
+def test_refused_load_leaves_no_files(spark, lines):
+    wh = fresh(spark)
+    tables_ = load.strict_batch(lines).tables
+    with pytest.raises(load.LoadRefused):
+        load.load_tables(wh, {**tables_, "client": tables_["client"].limit(3)}, load_id="bad")
+    assert wh.staged("bad") == [] and [p for t in S.REPORT_ORDER for p in Path(wh.root, t).glob("part-*")] == []
+
+
+def test_commits_stay_in_order_when_a_clock_runs_behind(spark, monkeypatch):
+    wh = fresh(spark)
+    wh.create(("famille",))
+    wh.append("famille", spark.createDataFrame([(1, "a")], "id bigint, name string"))
+    later = Warehouse(spark, wh.root)
+    monkeypatch.setattr("tillflow.sources.warehouse.time.time_ns", lambda: 5)
+    later.truncate("famille", cascade=True)
+    assert Warehouse(spark, wh.root).read("famille").count() == 0
+
+
 def test_run_etl_units_add_up_to_input_rows(spark, lines):
     out = {r.table_name: r for r in load.run_etl_into(fresh(spark), lines).collect()}
     assert out["transaction"].units + out["rejected"].units == lines.count()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillflow import schema as S
 from tillflow.functions.prices import price_fits, stored_price
 from tillflow.operators.integrity import null_counts, orphans, too_long
-from tillflow.plans.normalise import ACCEPTED_LINES_SQL, FACT_TRANSACTION_SQL, QUANTITY, CompatBuild, StrictBuild, line_groups, set_sizes
+from tillflow.plans.normalise import ACCEPTED_LINES_SQL, FACT_TRANSACTION_SQL, QUANTITY, TABLE_KEYS, CompatBuild, StrictBuild, line_groups, set_sizes
 from tillflow.session import work_dir
 from tillflow.sources.receipts import read_receipt_lines, read_stored_warehouse
 from tillflow.sources.receipts import read_receipts as _read_receipts
@@ -103,9 +103,7 @@ def batch_key_collisions(stored: dict[str, DataFrame], batch_sizes: DataFrame) -
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that would repeat if the strictly normalised extract were appended to the stored tables."""
-    sizes = set_sizes(read_receipt_lines(spark, data_dir).where(accepted()), {
-        "client": [S.CLI_ID], "famille": [S.FAMILLE], "libelle": list(S.PRODUCT_KEY), "ticket": list(S.RECEIPT_KEY),
-        "transaction": list(S.SALE_COLUMNS)})
+    sizes = set_sizes(read_receipt_lines(spark, data_dir).where(accepted()), TABLE_KEYS)
     return batch_key_collisions(read_stored_warehouse(spark, data_dir), sizes)
 
 

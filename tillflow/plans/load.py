@@ -2,26 +2,29 @@
 
 Every load goes through a :class:`~tillflow.sources.warehouse.Warehouse`: tables are written
 parents first (famille, libelle, client, ticket, transaction) to uncommitted folders in files of
-bounded size, and become visible only through a commit record. All stored rules are checked on
-the batch against the rows already in the target before the first write; a failed check writes
-nothing.
+bounded size, and become visible only through a commit record. All stored rules are checked on what
+was written, against the rows already in the target; after a failed check it is deleted again.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.functions.prices import stored_price
+from tillflow.functions.rules import accepted
 from tillflow.functions.text import decimal_text
 from tillflow.operators.integrity import orphans
 from tillflow.operators.keys import dense_ids
-from tillflow.plans.normalise import FIRST_POS, QUANTITY, CompatBuild, StrictBuild, line_groups, split_rejected
+from tillflow.plans.normalise import (
+    FIRST_POS, QUANTITY, TABLE_KEYS, CompatBuild, StrictBuild, line_groups, set_sizes, split_rejected,
+)
 from tillflow.session import checkpoint_dir, work_dir
 from tillflow.sources.receipts import WAREHOUSE_PREFIX, read_receipt_lines
 from tillflow.sources.warehouse import Warehouse
@@ -161,45 +164,49 @@ def load_tables(
     tables: dict[str, DataFrame],
     load_id: str | None = None,
     batch_limits: dict[str, int] | None = None,
-    atomic: bool = False,
     stop_after: int | None = None,
+    stage_ids: int = 1_000_000_000,
 ) -> list[TableLoad]:
-    """Check, then append the five tables parents first in batches within their limits.
+    """Write the five tables aside, parents first, check every rule on what was written, then commit all of it at once.
 
-    With a ``load_id`` each table commits on its own as soon as it is written, and a rerun
-    with the same id skips the tables already committed: a load stopped part-way finishes
-    with no row lost or written twice. With ``atomic`` all five tables commit together.
-    ``stop_after`` stops the load after that many table folders are written (for restarts).
+    If a rule is broken, the written files go and the tables stay as they were. With a ``load_id``, every batch of ``stage_ids``
+    consecutive ids is remembered as soon as it is written. A load that was stopped and is started again with the same
+    id and input writes only the batches that are missing; once committed, it does nothing.
+    ``stop_after`` stops the load after that many batches (for restarts).
     """
     limits = batch_limits or S.BATCH_LIMITS
     wh.create()
-    done = wh.committed_loads(load_id) if load_id else set()
-    todo = {t: df for t, df in tables.items() if t not in done}
-    if todo:
-        target = {t: wh.read(t) for t in S.REPORT_ORDER}
-        # Tables already committed by this load are part of the batch: check against the rest.
-        check_batch = {t: tables[t] for t in S.REPORT_ORDER}
-        check_target = {t: target[t] for t in S.REPORT_ORDER if t not in done}
-        broken = broken_rules(check_batch, check_target)
-        if broken:
-            raise LoadRefused(broken)
-    results, pending, written = [], [], 0
-    for order, t in enumerate(S.LOAD_ORDER, start=1):
-        if t not in todo:
-            continue
-        w = wh.write_folder(t, todo[t], limits[t])
-        if stop_after is not None and written >= stop_after:
-            # The folder is written but its commit never happens, as when a run dies mid-table.
-            raise Interrupted(f"stopped while writing {t}: {w.folder} left uncommitted")
-        written += 1
-        if atomic:
-            pending.append(w)
-        else:
-            wh.commit([w], load_id)
-        results.append(TableLoad(t, order, w.rows, w.largest_batch, w.batches))
-    if pending:
-        wh.commit(pending, load_id)
-    return results
+    if load_id and wh.committed_loads(load_id) >= set(tables):
+        return []
+    staged = {(w.table, w.first_id): w for w in wh.staged(load_id)} if load_id else {}
+    written, new = [], 0
+    for t in S.LOAD_ORDER:
+        for first, rows in id_batches(tables[t], stage_ids) if load_id else [(None, tables[t])]:
+            if (t, first) not in staged:
+                w = replace(wh.write_folder(t, rows, limits[t]), first_id=first)
+                if stop_after is not None and new >= stop_after:
+                    # The folder is written but never remembered, as when a run dies inside a batch.
+                    raise Interrupted(f"stopped while writing {t}: {w.folder} left behind")
+                if load_id:
+                    wh.stage(w, load_id)
+                staged[t, first], new = w, new + 1
+            written.append(staged[t, first])
+    batch = {t: wh.read_folders(t, [w.folder for w in written if w.table == t]) for t in S.REPORT_ORDER}
+    broken = broken_rules(batch, {t: wh.read(t) for t in S.REPORT_ORDER})
+    if broken:
+        wh.discard(written, load_id)
+        raise LoadRefused(broken)
+    wh.commit(written, load_id)
+    parts = {t: [w for w in written if w.table == t] for t in S.LOAD_ORDER}
+    return [TableLoad(t, i, sum(w.rows for w in ws), max(w.largest_batch for w in ws), sum(w.batches for w in ws))
+            for i, (t, ws) in enumerate(parts.items(), start=1)]
+
+
+def id_batches(rows: DataFrame, size: int) -> Iterator[tuple[int, DataFrame]]:
+    """Rows with ids from 1 and without gaps, in batches of ``size`` consecutive ids, each with its first id."""
+    n = max(rows.count(), 1)
+    for first in range(1, n + 1, size):
+        yield first, rows if n <= size else rows.where(F.col("id").between(first, first + size - 1))
 
 
 def table_summary(wh: Warehouse) -> DataFrame:
@@ -235,21 +242,28 @@ def _stored_warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehous
 
 # ---------------------------------------------------------------- jobs
 
-def run_etl_into(wh: Warehouse, lines: DataFrame, load_id: str | None = None, stop_after: int | None = None) -> DataFrame:
-    """Quarantine bad lines, normalise the rest, check and write the five tables; report sizes."""
+def run_etl_into(
+    wh: Warehouse, lines: DataFrame, load_id: str | None = None, stop_after: int | None = None, stage_ids: int = 1_000_000_000
+) -> DataFrame:
+    """Quarantine bad lines, normalise the rest, write and check the five tables; report sizes."""
     batch = strict_batch(lines)
     wh.tables.setdefault(S.QUARANTINE, S.REJECTED_SCHEMA)
     try:
-        load_tables(wh, batch.tables, load_id=load_id, stop_after=stop_after)
+        load_tables(wh, batch.tables, load_id=load_id, stop_after=stop_after, stage_ids=stage_ids)
         if load_id is None or S.QUARANTINE not in wh.committed_loads(load_id):
             wh.commit([wh.write_folder(S.QUARANTINE, batch.rejected)], load_id)
     finally:
         batch.release()
-    summary = table_summary(wh).select("table_name", "row_count", "units")
-    rejected = wh.read(S.QUARANTINE).agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(
-        F.lit("rejected").alias("table_name"), F.col("n").alias("row_count"), F.col("n").alias("units")
-    )
-    return summary.unionByName(rejected)
+    return size_report(wh)
+
+
+def size_report(wh: Warehouse) -> DataFrame:
+    """Rows and units of the five tables and the quarantine, as counted when they were written."""
+    rows = []
+    for t in (*S.REPORT_ORDER, S.QUARANTINE):
+        n, units = wh.recorded_size(t) or wh.read(t).agg(F.count(F.lit(1)), F.sum("quantity") if t == "transaction" else F.lit(None)).first()
+        rows.append((t, n, n if t == S.QUARANTINE else (units or 0) if t == "transaction" and n else units))
+    return wh.spark.createDataFrame(rows, "table_name string, row_count bigint, units bigint")
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +284,7 @@ def run_etl_compat_into(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, lis
         for rule in broken:
             log.warning("rule broken, nothing written: %s %s.%s: %d rows", *rule)
     else:
-        load_tables(wh, batch.tables, atomic=True)
+        load_tables(wh, batch.tables)
     parts = []
     for t in S.REPORT_ORDER:
         units = F.sum("quantity").cast("bigint") if t == "transaction" else F.lit(None).cast("bigint")
@@ -292,26 +306,30 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _new_warehouse(spark, "load")
     batch = strict_batch(read_receipt_lines(spark, data_dir))
     try:
-        loads = load_tables(wh, batch.tables, atomic=True)
+        loads = load_tables(wh, batch.tables)
     finally:
         batch.release()
     return _loads_frame(spark, loads)
 
 
-def resume_after_stop(wh: Warehouse, lines: DataFrame, load_id: str, stop_after: int) -> DataFrame:
-    """Run the job, stop it after ``stop_after`` table writes, rerun it; report the tables."""
+def resume_after_stop(wh: Warehouse, lines: DataFrame, load_id: str, stop_after: int, stage_ids: int) -> DataFrame:
+    """Run the job, stop it after ``stop_after`` batches, start it again; report the tables."""
     try:
-        run_etl_into(wh, lines, load_id=load_id, stop_after=stop_after)
+        run_etl_into(wh, lines, load_id, stop_after, stage_ids)
     except Interrupted:
-        log.info("load %s stopped after %d tables; restarting", load_id, stop_after)
-    run_etl_into(wh, lines, load_id=load_id)
+        log.info("load %s stopped after %d batches; restarting", load_id, stop_after)
+    run_etl_into(wh, lines, load_id, stage_ids=stage_ids)
     return table_summary(wh)
 
 
 def resume_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load stopped after its third table (client) and restarted gives the tables of one clean run."""
-    wh = _new_warehouse(spark, "resume")
-    return resume_after_stop(wh, read_receipt_lines(spark, data_dir), f"etl-{uuid.uuid4().hex}", stop_after=3)
+    """A load stopped between two batches of receipt lines and started again gives the tables of one clean run."""
+    lines = read_receipt_lines(spark, data_dir)
+    sizes = {r["name"]: r["size"] for r in set_sizes(lines.where(accepted(S.MAX_TEXT)), TABLE_KEYS).collect()}
+    third = sizes["transaction"] // 3 + 1
+    batches = {t: max(1, -(-n // third)) for t, n in sizes.items()}
+    stop_after = sum(batches.values()) - batches["transaction"] + 1
+    return resume_after_stop(_new_warehouse(spark, "resume"), lines, f"etl-{uuid.uuid4().hex}", stop_after, third)
 
 
 # ---------------------------------------------------------------- incremental merge

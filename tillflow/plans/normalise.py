@@ -10,7 +10,8 @@ Two builds share the operators:
 
 Surrogate ids: clients and families by first appearance in the extract (smallest SRC_POS),
 receipts and products in sorted natural-key order, facts by (ticket_id, libelle_id, price,
-quantity). Every numbering is distributed; only that of the compat facts stores a copy of its rows.
+quantity). Every numbering is distributed. Strict facts are numbered in place; where only distinct keys are numbered, or
+the compat facts, a stored copy is cheaper than working them out again.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ from tillflow.sources.receipts import read_receipt_lines
 FIRST_POS = "FIRST_POS"
 QUANTITY = "QUANTITY"
 
+# What tells the rows of each strict table apart in the extract.
+TABLE_KEYS = {
+    "client": [S.CLI_ID], "famille": [S.FAMILLE], "libelle": list(S.PRODUCT_KEY), "ticket": list(S.RECEIPT_KEY),
+    "transaction": list(S.SALE_COLUMNS),
+}
+
 
 # ---------------------------------------------------------------- shared operators
 
@@ -46,12 +53,12 @@ def split_rejected(lines: DataFrame, max_text: int | None = None) -> tuple[DataF
 def first_seen_ids(src: DataFrame, key: str, pos: str) -> DataFrame:
     """One row per distinct ``key`` (null is one value), numbered 1..N by smallest ``pos``."""
     seen = src.groupBy(key).agg(F.min(pos).alias(FIRST_POS))
-    return ordered_ids(seen, [FIRST_POS]).drop(FIRST_POS)
+    return dense_ids(seen, [FIRST_POS]).drop(FIRST_POS)
 
 
 def sorted_ids(src: DataFrame, keys: list[str]) -> DataFrame:
     """One row per distinct ``keys`` combination, numbered 1..N in ascending key order."""
-    return ordered_ids(src.select(*keys).distinct(), keys)
+    return dense_ids(src.select(*keys).distinct(), keys)
 
 
 def line_groups(src: DataFrame, keys: list[str], pos: str | None = S.SRC_POS) -> DataFrame:
@@ -158,7 +165,7 @@ class StrictBuild:
         # Receipts and products are numbered in the order of their keys, so the order of the keys is that of the ids.
         groups = self.groups if self.shared_groups else line_groups(self.lines, list(S.SALE_COLUMNS), None)
         keyed = nested_ids(groups, S.RECEIPT_KEY, [*S.PRODUCT_KEY, S.PRIX_NET], "__ticket")
-        products = sorted_ids(self._src()[0], list(S.PRODUCT_KEY)).withColumnRenamed("id", "libelle_id")
+        products = ordered_ids(groups.select(*S.PRODUCT_KEY).distinct(), list(S.PRODUCT_KEY), id_col="libelle_id")
         return keyed.join(products, list(S.PRODUCT_KEY)).select(
             "id", "libelle_id", F.col("__ticket").alias("ticket_id"), F.col(QUANTITY).cast("int").alias("quantity"), F.col(S.PRIX_NET).alias("price"))
 
