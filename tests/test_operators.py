@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.integrity import duplicate_ids, null_counts, orphans, too_long
-from tillflow.operators.keys import Ranges, dense_ids, lookup_key, nested_ids, ordered_ids
+from tillflow.operators.keys import Ranges, dense_ids, lookup_key, nested_ids, ordered_ids, rows_with_keys
 from tillflow.plans.normalise import fact_transaction
 
 
@@ -97,3 +97,14 @@ def test_groups_and_rows_numbered_at_once(spark):
 def test_facts_are_numbered_without_a_stored_copy(spark, small_dir):
     plan = fact_transaction(spark, small_dir)._jdf.queryExecution().toString()
     assert "receipt_lines.parquet" in plan and "tillflow-ids" not in plan
+
+
+def test_looking_up_a_batch_leaves_stored_rows_in_place(spark, tmp_path, monkeypatch):
+    spark.range(5000).selectExpr("id", "id % 700 k").write.parquet(f"{tmp_path}/stored")
+    stored, keys = spark.read.parquet(f"{tmp_path}/stored"), spark.createDataFrame([(3,), (3,), (None,), (9999,)], "k bigint")
+    found = rows_with_keys(stored, keys, ["k"])
+    scan_side = found._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in scan_side and "Exchange" not in scan_side
+    monkeypatch.setattr("tillflow.operators.keys.BROADCAST_KEYS", 1)
+    many = rows_with_keys(stored, keys, ["k"])
+    assert {r.id for r in found.collect()} == {r.id for r in many.collect()} == set(range(3, 5000, 700))

@@ -30,6 +30,9 @@ _PART = "__part"
 _LOCAL = "__local"
 _LOCAL_MASK = (1 << 33) - 1
 
+# Keys that are sent to a stored table instead of shuffling it: some 50 MB at most.
+BROADCAST_KEYS = 500_000
+
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -145,6 +148,18 @@ def row_key(*cols: str) -> Column:
     return F.xxhash64(*cols)
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table that have one of some keys; a null matches nothing.
+
+    Up to ``BROADCAST_KEYS`` keys go to the stored rows, so these stay where they are and looking up a small batch costs no
+    shuffle of the history. More keys are matched by an ordinary join.
+    """
+    wanted = keys.select(*on).distinct()
+    if wanted.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return stored.join(wanted, list(on), "left_semi")
+
+
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,

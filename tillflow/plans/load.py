@@ -20,12 +20,11 @@ from tillflow import schema as S
 from tillflow.functions.prices import stored_price
 from tillflow.functions.rules import accepted
 from tillflow.functions.text import decimal_text
-from tillflow.operators.integrity import orphans
-from tillflow.operators.keys import dense_ids
+from tillflow.operators.keys import dense_ids, rows_with_keys
 from tillflow.plans.normalise import (
     FIRST_POS, QUANTITY, TABLE_KEYS, CompatBuild, StrictBuild, line_groups, set_sizes, split_rejected,
 )
-from tillflow.session import checkpoint_dir, work_dir
+from tillflow.session import checkpoint_dir, materialize, work_dir
 from tillflow.sources.receipts import WAREHOUSE_PREFIX, read_receipt_lines
 from tillflow.sources.warehouse import Warehouse
 
@@ -94,12 +93,9 @@ def load_violations(batch: dict[str, DataFrame], target: dict[str, DataFrame] |
     target rows passed the same checks when they were loaded.
     """
     target = target or {}
-    spark = next(iter(batch.values())).sparkSession
     parts = []
-    ids = {}
     for t in S.REPORT_ORDER:
         own = batch[t].select("id")
-        ids[t] = own.unionByName(target[t].select("id")) if t in target else own
         counted = own.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.lit(False).alias("taken"))
         if t in target:
             # New ids usually lie above all stored ones; then this range lets the scan skip every stored row.
@@ -124,18 +120,14 @@ def load_violations(batch: dict[str, DataFrame], target: dict[str, DataFrame] |
                 F.split("rule", r"\|")[1].alias("column_name"), F.col("violations").cast("bigint"),
             )
         )
-    # Children of the batch against parent ids of batch and target.
-    scope = {t: batch[t] for t in S.REPORT_ORDER}
-    scope.update({f"{p}__ids": ids[p] for _, _, p in S.FOREIGN_KEYS})
-    fks = [(c, col, f"{p}__ids") for c, col, p in S.FOREIGN_KEYS]
-    found = orphans(scope, fks).groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("n"))
-    keys = spark.createDataFrame([(c, col) for c, col, _ in S.FOREIGN_KEYS], "child_table string, child_column string")
-    parts.append(
-        keys.join(found, ["child_table", "child_column"], "left").select(
-            F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"),
-            F.col("child_column").alias("column_name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"),
-        )
-    )
+    for child, column, parent in S.FOREIGN_KEYS:
+        rows = batch[child].select(F.col(column).alias("id")).where("id IS NOT NULL")
+        missing = rows.join(batch[parent].select("id"), "id", "left_anti")
+        if parent in target:
+            missing = materialize(missing, "parents")
+            missing = missing.join(rows_with_keys(target[parent].select("id"), missing, ["id"]), "id", "left_anti")
+        parts.append(missing.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit("foreign_key").alias("check"), F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -339,7 +331,7 @@ def _resolve(new_keys: DataFrame, stored: DataFrame, keys: list[str], order: lis
 
     Returns the keys with ``id`` and ``is_new``; new ids start at ``start`` in ``order``.
     """
-    known = stored.groupBy(*keys).agg(F.min("id").alias("id"))
+    known = rows_with_keys(stored, new_keys, keys).groupBy(*keys).agg(F.min("id").alias("id"))
     matched = new_keys.join(known, keys, "left")
     fresh = dense_ids(matched.where(F.col("id").isNull()).drop("id"), order, start=start)
     return (
@@ -372,20 +364,23 @@ def merge_into(
                        tops["famille"] + 1).checkpoint()
     client = _resolve(cards, stored["client"], ["client_number"], [FIRST_POS], tops["client"] + 1).checkpoint()
 
-    stored_products = stored["libelle"].join(
+    products = groups.select(*S.PRODUCT_KEY).distinct()
+    stored_products = rows_with_keys(stored["libelle"], products.select(F.col(S.LIBELLE).alias("name")), ["name"]).join(
         stored["famille"].select(F.col("id").alias("family_id"), F.col("name").alias("__fam")), "family_id"
     ).select("id", F.col("__fam").alias(S.FAMILLE), F.col("name").alias(S.LIBELLE))
-    products = groups.select(*S.PRODUCT_KEY).distinct()
     libelle = _resolve(products, stored_products, list(S.PRODUCT_KEY), list(S.PRODUCT_KEY), tops["libelle"] + 1)
     libelle = libelle.join(
         famille.select(F.col(S.FAMILLE), F.col("id").alias("family_id")), S.FAMILLE
     ).checkpoint()
 
-    stored_receipts = stored["ticket"].join(
-        stored["client"].select(F.col("id").alias("client_id"), "client_number"), "client_id"
-    ).select("id", "client_number", F.col("month").alias(S.MOIS_VENTE), "ticket_number")
     receipts = groups.select(*S.RECEIPT_KEY).distinct().select(
         *S.RECEIPT_KEY, decimal_text(S.CLI_ID).alias("client_number"), decimal_text(S.TICKET_ID).alias("ticket_number"))
+    # Stored receipts with a number and month of this batch, then the cards of just those.
+    candidates = materialize(rows_with_keys(
+        stored["ticket"], receipts.select("ticket_number", F.col(S.MOIS_VENTE).alias("month")), ["ticket_number", "month"]), "candidates")
+    owners = rows_with_keys(stored["client"], candidates.select(F.col("client_id").alias("id")), ["id"])
+    stored_receipts = candidates.join(owners.select(F.col("id").alias("client_id"), "client_number"), "client_id").select(
+        "id", "client_number", F.col("month").alias(S.MOIS_VENTE), "ticket_number")
     ticket = _resolve(receipts, stored_receipts, ["client_number", S.MOIS_VENTE, "ticket_number"],
                       list(S.RECEIPT_KEY), tops["ticket"] + 1)
     ticket = ticket.join(client.select("client_number", F.col("id").alias("client_id")), "client_number").checkpoint()
@@ -409,11 +404,12 @@ def merge_into(
     })
     wh.tables.setdefault(S.QUARANTINE, S.REJECTED_SCHEMA)
     written = [wh.write_folder(S.QUARANTINE, bad)]
-    broken = broken_rules(new_rows, stored)
-    if broken:
-        raise LoadRefused(broken)
     for t in S.LOAD_ORDER:
         written.append(wh.write_folder(t, new_rows[t], S.BATCH_LIMITS[t]))
+    broken = broken_rules({w.table: wh.read_folders(w.table, [w.folder]) for w in written[1:]}, stored)
+    if broken:
+        wh.discard(written)
+        raise LoadRefused(broken)
     written += [wh.write_folder(t, rows) for t, rows in (alongside or {}).items()]
     wh.commit(written, load_id)
     inserted = {w.table: w.rows for w in written}
