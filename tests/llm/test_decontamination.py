@@ -28,15 +28,15 @@ def by_hand(text, items, window):
     return len(doc), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("segment_words", [1, 300, 1_000_000])
-def test_against_every_position(spark, segment_words):
+@pytest.mark.parametrize("segment_words,block_bytes", [(1, 2_000_000), (300, 2_000_000), (1_000_000, 10)])
+def test_against_every_position(spark, segment_words, block_bytes):
     random.seed(1)
     some = lambda n: " ".join(random.choice(["a", "B", "é", "C.", "-d,"]) for _ in range(n))
     items = [("i10", some(9)), ("i9", some(5)), ("short", "b É"), ("none", "..."), ("null", None), ("i1", "a a a a a a")]
     rows = [(i, some(random.randrange(60))) for i in range(80)] + [(90, None), (91, "?"), (92, "x " * 50_000 + items[0][1]), (93, "b"), (94, "é")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 terms", "2 items")
     bench = spark.createDataFrame(items, "item_id string, text string")
-    found = find_benchmark_passages(positional_index(docs, segment_words=segment_words), bench, window=5).collect()
+    found = find_benchmark_passages(positional_index(docs, segment_words=segment_words), bench, window=5, block_bytes=block_bytes).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in found} == {i: by_hand(t, items, 5) for i, t in rows}
     assert len(found) == len(rows) and any(r["n_hit"] for r in found)
 
@@ -58,7 +58,9 @@ def test_contaminated_documents_go(spark):
     assert drop_contaminated(docs, bench.limit(0)).count() == 6 and drop_contaminated(docs.limit(0), bench).count() == 0
 
 
-def test_a_benchmark_too_large_to_send_is_refused(spark):
-    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
-    with pytest.raises(ValueError, match="in parts"):
-        find_benchmark_passages(positional_index(docs), spark.createDataFrame([("q", "word " * 20)], "item_id string, text string"), max_words=10)
+def test_a_word_hit_by_items_of_two_blocks_counts_once(spark):
+    passage = [f"q{i}" for i in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(["own", *passage]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(str(i), " ".join(passage[i:i + 13])) for i in range(8)], "item_id string, text string")
+    found = find_benchmark_passages(positional_index(docs), bench, block_bytes=40).first()
+    assert (found["n_words"], found["n_hit"], found["items"]) == (21, 20, [str(i) for i in range(8)])

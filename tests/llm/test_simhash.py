@@ -81,6 +81,17 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert {tuple(r) for r in drop_near_duplicates(docs).collect()} == {(2, "a b c d"), (4, "p q r s"), (None, "x y z")}
 
 
+def test_a_row_without_an_id_still_connects_its_neighbours(spark):
+    random.seed(4)
+    differ = lambda a, b: (fingerprint(a.encode()) ^ fingerprint(b.encode())).bit_count()
+    first = " ".join(f"w{i}" for i in range(150))
+    near = lambda text: " ".join(w if random.random() > 0.02 else "new" for w in text.split())
+    middle = next(t for t in (near(first) for _ in range(10_000)) if 1 <= differ(first, t) <= 3)
+    last = next(t for t in (near(middle) for _ in range(10_000)) if differ(middle, t) <= 3 < differ(first, t))
+    docs = spark.createDataFrame([(2, first), (None, middle), (1, last)], "doc_id long, text string")
+    assert {r["component_id"] for r in simhash_groups(docs).collect()} == {1}
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, 9), (9, 5), (9, 8), (3, 3)]
     random.seed(2)

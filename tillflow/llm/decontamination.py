@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +27,11 @@ from tillflow.session import materialize
 #: Byte map that lower-cases A-Z, keeps digits, letters and all of UTF-8 beyond ASCII, and blanks the rest.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 INDEX_SCHEMA = ("doc_ids array<long>, starts array<long>, lengths array<long>, terms array<binary>, "
-                "ends array<long>, positions binary")
+                "ends array<long>, positions binary, segment string")
+#: What a block of benchmark items hits in a segment: a bit per position, and item ids per document.
+HITS_SCHEMA = ("segment string, doc_ids array<long>, starts array<long>, lengths array<long>, hits binary, "
+               "items array<array<string>>, near_items array<array<string>>")
+FOUND = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))])
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -31,7 +39,7 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
-def _segment(ids: list, texts: list[list[bytes]]) -> pa.RecordBatch:
+def _segment(ids: list, texts: list[list[bytes]], name: str) -> pa.RecordBatch:
     lengths = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(lengths + 1) - lengths - 1
     coded = pa.array([w for t in texts for w in t], pa.binary()).dictionary_encode()
@@ -39,15 +47,15 @@ def _segment(ids: list, texts: list[list[bytes]]) -> pa.RecordBatch:
     positions = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(codes))
     order = np.argsort(codes, kind="stable")
     ends = np.cumsum(np.bincount(codes, minlength=len(coded.dictionary)))
-    cells = [ids, starts, lengths, coded.dictionary, ends, positions[order].astype("<i4").tobytes()]
-    types = [pa.list_(pa.int64())] * 3 + [pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary()]
-    names = ["doc_ids", "starts", "lengths", "terms", "ends", "positions"]
+    cells = [ids, starts, lengths, coded.dictionary, ends, positions[order].astype("<i4").tobytes(), name]
+    types = [pa.list_(pa.int64())] * 3 + [pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary(), pa.string()]
+    names = ["doc_ids", "starts", "lengths", "terms", "ends", "positions", "segment"]
     return pa.RecordBatch.from_arrays([pa.array([c.to_pylist() if isinstance(c, pa.Array) else c], t) for c, t in zip(cells, types)], names=names)
 
 
 def _index(segment_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, held = [], [], 0
+        ids, texts, held, part, number = [], [], 0, TaskContext.get().partitionId(), 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = words_of(text.as_py())
@@ -55,10 +63,10 @@ def _index(segment_words: int):
                 texts.append(words)
                 held += len(words)
                 if held >= segment_words:
-                    yield _segment(ids, texts)
-                    ids, texts, held = [], [], 0
+                    yield _segment(ids, texts, f"{part}-{number}")
+                    ids, texts, held, number = [], [], 0, number + 1
         if ids:
-            yield _segment(ids, texts)
+            yield _segment(ids, texts, f"{part}-{number}")
 
     return run
 
@@ -78,7 +86,7 @@ class Segment:
 
     def __init__(self, row: pa.RecordBatch, vocabulary: pa.Array):
         self.doc_ids, starts, lengths, terms, ends = (row.column(c)[0].values for c in range(5))
-        self.starts, self.lengths = starts.to_numpy(), lengths.to_numpy()
+        self.name, self.starts, self.lengths = row.column(6)[0].as_py(), starts.to_numpy(), lengths.to_numpy()
         positions, ends = np.frombuffer(row.column(5)[0].as_buffer(), "<i4"), np.append(ends.to_numpy(), 0)
         slots = pc.fill_null(pc.index_in(vocabulary, value_set=terms), -1).to_numpy()
         self.places = [positions[ends[i - 1]: ends[i]] if i >= 0 else positions[:0] for i in slots]
@@ -120,7 +128,7 @@ def phrase_starts(lists: list[tuple[int, np.ndarray]]) -> np.ndarray:
 
 
 def _search(items: list[tuple[str, list[bytes]]], window: int, span: int):
-    """Task that looks up every window of every item in each segment and returns the segment's documents."""
+    """Task that looks up every window of every item in each segment and returns what they hit there."""
     words = {w: i for i, w in enumerate(dict.fromkeys(w for _, item in items for w in item))}
     windows: dict[tuple[int, ...], set[int]] = {}
     for k, (_, item) in enumerate(items):
@@ -143,11 +151,11 @@ def _search(items: list[tuple[str, list[bytes]]], window: int, span: int):
                     exact[d] |= owners[k]
                 for d in segment.documents(segment.near(lists, span)).tolist() if span else ():
                     close[d] |= owners[k]
-        hit = np.concatenate([[0], np.cumsum(np.cumsum(cover) > 0)])
-        names = lambda sets: pa.array([sorted({items[k][0] for k in sets.get(d, ())}) for d in range(len(segment.starts))], pa.list_(pa.string()))
-        return pa.RecordBatch.from_arrays(
-            [segment.doc_ids, pa.array(segment.lengths), pa.array(hit[segment.starts + segment.lengths] - hit[segment.starts]), names(exact), names(close)],
-            names=["doc_id", "n_words", "n_hit", "items", "near_items"])
+        names = lambda sets: [sorted({items[k][0] for k in sets.get(d, ())}) for d in range(len(segment.starts))]
+        row = {"segment": segment.name, "doc_ids": segment.doc_ids, "starts": segment.starts, "lengths": segment.lengths,
+               "hits": np.packbits(np.cumsum(cover) > 0).tobytes(), "items": names(exact), "near_items": names(close)}
+        types = [pa.string(), *[pa.list_(pa.int64())] * 3, pa.binary(), *[pa.list_(pa.list_(pa.string()))] * 2]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pa.array(list(words), pa.binary())
@@ -158,24 +166,45 @@ def _search(items: list[tuple[str, list[bytes]]], window: int, span: int):
     return run
 
 
+def count_hits(rows: list[dict]) -> pa.RecordBatch:
+    """The documents of one segment, from what each block of the benchmark hits there. A word that several blocks hit counts once."""
+    first = rows[0]
+    hits = np.bitwise_or.reduce([np.frombuffer(r["hits"], np.uint8) for r in rows])
+    before = np.concatenate([[0], np.cumsum(np.unpackbits(hits), dtype=np.int64)])
+    starts, lengths = np.array(first["starts"], np.int64), np.array(first["lengths"], np.int64)
+    merged = lambda name: [sorted({i for r in some for i in r}) for some in zip(*(r[name] for r in rows))]
+    found = [first["doc_ids"], lengths, before[starts + lengths] - before[starts], merged("items"), merged("near_items")]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(found, FOUND)], schema=FOUND)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count segment by segment; the rows of a segment follow each other."""
+    rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+    for _, same in groupby(rows, key=itemgetter("segment")):
+        yield count_hits(list(same))
+
+
 def find_benchmark_passages(index: DataFrame, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                            window: int = 13, span: int = 0, max_words: int = 2_000_000) -> DataFrame:
+                            window: int = 13, span: int = 0, block_bytes: int = 2_000_000) -> DataFrame:
     """Find every run of ``window`` consecutive benchmark words in an index of training documents.
 
     Returns one row per indexed document: ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence),
     ``items`` (ids, as text, of the items with an occurrence) and ``near_items``. The last lists items of which
     all words of a window lie within ``span`` words of its rarest word, in any order; it is empty if
     ``span`` is 0. An item shorter than a window is one window; one without words or with a null text matches
-    nothing; a null item id is reported as ``null``. The benchmark travels with the tasks, so it may have at most
-    ``max_words`` words: beyond that this raises an error, and the items have to be searched in several calls.
+    nothing; a null item id is reported as ``null``. A benchmark of any size is searched in blocks of about ``block_bytes``, one
+    after the other, so that neither the driver nor a task holds more than a block.
     """
-    total = benchmark.select(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if total > 8 * max_words:
-        raise ValueError(f"the benchmark has {total} bytes, over {8 * max_words}; search it in parts")
-    rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).collect()
-    items = [(str(i) if i is not None else "null", w) for i, t in rows if (w := words_of(t and bytes(t)))]
-    return index.mapInArrow(_search(items, window, span),
-                            "doc_id long, n_words long, n_hit long, items array<string>, near_items array<string>")
+    items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("binary").alias("text"))
+    blocks = (items.select(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    found = []
+    for k in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
+        block = [(str(i) if i is not None else "null", w) for i, t in rows if (w := words_of(t and bytes(t)))]
+        hits = index.mapInArrow(_search(block, window, span), HITS_SCHEMA)
+        found.append(hits if blocks == 1 else materialize(hits, "benchmark-hits"))
+    hits = found[0] if blocks == 1 else reduce(DataFrame.unionByName, found).repartition("segment").sortWithinPartitions("segment")
+    return hits.mapInArrow(_count, "doc_id long, n_words long, n_hit long, items array<string>, near_items array<string>")
 
 
 def contaminated():

@@ -115,12 +115,12 @@ def _link(max_distance: int, chunk: int = 500_000):
     """Task over rows sorted by bucket: emits the links of each bucket, holding one run of buckets at a time."""
 
     def links(table: pa.Table) -> pa.RecordBatch:
-        cols = [table.column(c).to_numpy() for c in ("chain", "equal", "half", "block", "mark", "rep")]
+        cols = [table.column(c).to_numpy() for c in ("chain", "equal", "half", "block", "mark")]
         new = np.ones(table.num_rows, bool)
         new[1:] = np.any([c[1:] != c[:-1] for c in cols[:4]], axis=0)
         pairs = spanning_links(np.cumsum(new), cols[0] // 2, cols[4].view(np.uint64), max_distance)
         ends = np.array(pairs, np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(cols[5][ends[:, 0]]), pa.array(cols[5][ends[:, 1]])], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(cols[4][ends[:, 0]]), pa.array(cols[4][ends[:, 1]])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -154,8 +154,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marks = materialize(texts.mapInArrow(_fingerprints(shingle_words), "doc_id long, mark long"), "simhash")
     distinct = materialize(marks.groupBy("mark").agg(F.min("doc_id").alias("rep")), "marks")
 
-    keyed = distinct.where("rep is not null").select("mark", "rep", F.explode(_keys(max_distance)).alias("key")).select(
-        "key.*", "mark", "rep")
+    keyed = distinct.select("mark", F.explode(_keys(max_distance)).alias("key")).select("key.*", "mark")
     bucket = ["chain", "equal", "half"]
     full = materialize(keyed.groupBy(bucket).count().where(F.col("count") > bucket_rows).select(
         *bucket, F.ceil(2 * F.col("count") / bucket_rows).cast("int").alias("blocks")), "full-buckets")
@@ -163,12 +162,14 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
     dealt = keyed.join(full, bucket, "left").select(
-        *bucket, "mark", "rep", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(pairs)).alias("block"))
+        *bucket, "mark", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(pairs)).alias("block"))
     links = dealt.repartition(*bucket, "block").sortWithinPartitions(*bucket, "block", "mark").mapInArrow(
         _link(max_distance), "a long, b long")
 
-    groups = distinct.join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
-        "mark", F.coalesce("component", "rep").alias("component_id"))
+    # Fingerprints are the nodes, so that one which only rows without an id hold still connects its neighbours.
+    grouped = distinct.join(connected_components(links), F.col("mark") == F.col("node"), "left").select(
+        "mark", "rep", F.coalesce("component", "mark").alias("group"))
+    groups = grouped.select("mark", "group").join(grouped.groupBy("group").agg(F.min("rep").alias("component_id")), "group")
     return marks.join(groups, "mark").select(
         "doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
