@@ -5,9 +5,11 @@ import os
 import pytest
 
 import corpus_pipeline
-from tillflow.llm.exact_dedup import exact_duplicates
+from tillflow.llm.decontamination import drop_contaminated
+from tillflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillflow.llm.jobs import read
-from tillflow.llm.simhash import simhash_groups
+from tillflow.llm.mixing import mixed_documents
+from tillflow.llm.simhash import drop_near_duplicates, simhash_groups
 
 
 def test_stages_keep_columns_and_do_their_part(spark):
@@ -31,3 +33,16 @@ def test_odd_tables(spark, rows, tmp_path):
         table = read(spark, folder, name)
         (table if rows is None else table.limit(rows)).write.parquet(f"{tmp_path}/{name}.parquet")
     assert (corpus_pipeline.run(spark, str(tmp_path)).count() > 0) == (rows is None)
+
+
+def test_stages_take_any_other_columns(spark):
+    clashing = ["copy_id", "Copy_Text", "stays", "bad_key", "taken_key", "n_copies", "copies"]
+    docs = spark.createDataFrame([(1, "one two three", "a"), (2, "ONE two three", "a"), (3, "some other words here", None)],
+                                 "doc_id long, text string, source string").selectExpr("*", *(f"doc_id {c}" for c in clashing))
+    bench = spark.createDataFrame([("q", "other words")], "item_id string, text string")
+    for stage, left in [(drop_exact_duplicates, {2, 3}), (drop_near_duplicates, {1, 3}), (lambda d: drop_contaminated(d, bench), {1, 2})]:
+        kept = stage(docs)
+        assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == left
+        assert all(r["stays"] == r["doc_id"] for r in kept.collect())
+    mixed = mixed_documents(docs)
+    assert sorted(mixed.columns) == sorted(docs.columns) and all(r["taken_key"] == r["doc_id"] for r in mixed.collect())

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.names import free_names
 from tillflow.operators.keys import row_key
 from tillflow.session import materialize
 
@@ -213,8 +214,11 @@ def contaminated():
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents of which less than a twentieth is benchmark text; columns unchanged."""
-    key = row_key("doc_id", "text")
+    """The documents of which less than a twentieth is benchmark text; columns unchanged.
+
+    A null text has no words and stays. Rows that repeat both id and text stay or go together; null ids are told apart by text.
+    """
+    key, (bad_key,) = row_key("doc_id", "text"), free_names(docs, "bad_key")
     found = find_benchmark_passages(positional_index(docs.select(key.alias("doc_id"), "text")), benchmark)
-    bad = materialize(found.where(contaminated()).select(F.col("doc_id").alias("bad_key")).distinct(), "contaminated")
-    return docs.join(bad, key == F.col("bad_key"), "left_anti")
+    bad = materialize(found.where(contaminated()).select(F.col("doc_id").alias(bad_key)).distinct(), "contaminated")
+    return docs.join(bad, key == F.col(bad_key), "left_anti")

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.names import free_names
 from tillflow.session import materialize
 
 FINGERPRINT_BITS = 48
@@ -152,11 +153,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, all columns unchanged; ids as in ``exact_duplicates``."""
+    copy_id, copy_text, stays = free_names(docs, "copy_id", "copy_text", "stays")
     found = materialize(exact_duplicates(docs).where("group_size > 1").select("doc_id", "text_sha256", "kept"), "copies")
     # By id and text, since an id that is null or repeated stands for several texts.
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), 256)
-    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (digest == F.col("copy_text"))
-    copies = found.groupBy(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_text")).agg(F.max("kept").alias("stays"))
+    same = F.col("doc_id").eqNullSafe(F.col(copy_id)) & (digest == F.col(copy_text))
+    copies = found.groupBy(F.col("doc_id").alias(copy_id), F.col("text_sha256").alias(copy_text)).agg(F.max("kept").alias(stays))
     others = docs.join(copies, same, "left_anti")
-    stay = docs.join(copies.where("stays"), same, "left_semi").withColumn("copy_text", digest).dropDuplicates(["doc_id", "copy_text"])
-    return others.unionByName(stay.drop("copy_text"))
+    stay = docs.join(copies.where(F.col(stays)), same, "left_semi").withColumn(copy_text, digest).dropDuplicates(["doc_id", copy_text])
+    return others.unionByName(stay.drop(copy_text))

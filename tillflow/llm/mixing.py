@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.names import free_names
 from tillflow.operators.keys import dense_ids, row_key
 from tillflow.session import materialize
 
@@ -125,7 +126,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     sized = materialize(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(id_col, text_col).alias("spread")), "sizes")
     targets = materialize(source_targets(sized, weights, most), "targets")
     n_blocks = sized.count() // block_rows + 1
 
@@ -136,7 +138,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "doc_id", "size", F.floor(F.col("share") + 1e-12).alias("whole"),
         F.when(F.col("size") > 0, F.greatest(F.lit(0.0), F.col("share") - F.floor(F.col("share") + 1e-12))).otherwise(0.0).alias("part"),
         "source", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int").alias("class"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"), F.lit(False).alias("settled")))
+        F.pmod("spread", F.lit(n_blocks)).alias("block"), F.lit(False).alias("settled")))
     done = []
     while True:
         level = materialize(open_rows.groupBy("source", "class", "block").applyInPandas(_round_block(seed, spare if n_blocks == 1 else 0), ROUNDED), "rounded")
@@ -156,9 +158,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with ``copies``: how often each is to be repeated."""
-    key = row_key("doc_id", "text", "source")
+    """The documents that the mix takes, with ``copies``: how often each is to be repeated.
+
+    An input column ``copies`` is replaced. Nulls count as in ``mix_sources``; rows equal in id, text and source get the same number.
+    """
+    key, (taken_key, n_copies) = row_key("doc_id", "text", "source"), free_names(docs, "taken_key", "n_copies")
     plan = mix_sources(docs.select(key.alias("doc_id"), "text", "source")).where("copies > 0").groupBy(
-        F.col("doc_id").alias("taken_key")).agg(F.max("copies").alias("n_copies"))
-    joined = docs.join(plan, key == F.col("taken_key")).drop("taken_key")
-    return joined.drop("copies").withColumnRenamed("n_copies", "copies")
+        F.col("doc_id").alias(taken_key)).agg(F.max("copies").alias(n_copies))
+    joined = docs.join(plan, key == F.col(taken_key)).drop(taken_key)
+    return joined.drop("copies").withColumnRenamed(n_copies, "copies")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import connected_components
+from tillflow.llm.names import free_names
 from tillflow.operators.keys import row_key
 from tillflow.session import materialize
 
@@ -179,9 +180,9 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     A null id is the largest. Rows that repeat both id and text count as one document and stay or go together.
     """
-    key = row_key("doc_id", "text")
+    key, (stays,) = row_key("doc_id", "text"), free_names(docs, "stays")
     groups = simhash_groups(docs.select(key.alias("doc_id"), "text"), **options).select(F.col("doc_id").alias("member"), "component_id")
     ids = docs.select(key.alias("key"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
     first = F.min(F.struct("unnamed", "doc_id", "key"))["key"]
-    stay = materialize(groups.join(ids, F.col("member") == F.col("key")).groupBy("component_id").agg(first.alias("stays")), "near-kept")
-    return docs.join(stay, key == F.col("stays"), "left_semi")
+    stay = materialize(groups.join(ids, F.col("member") == F.col("key")).groupBy("component_id").agg(first.alias(stays)), "near-kept")
+    return docs.join(stay, key == F.col(stays), "left_semi")
