@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import decontamination, exact_dedup, jobs, mixing, simhash, toxicity
+from tillflow.llm.names import free_names
 from tillflow.operators.keys import row_key
 from tillflow.session import materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model learned from the labels calls toxic."""
+    """Drop documents that a model learned from the labels calls toxic. Rows equal in id and text stay or go together."""
     model = toxicity.fit_toxicity(docs, jobs.read(spark, sf_dir, "labels"))
-    key = row_key("doc_id", "text")
+    key, (toxic_key,) = row_key("doc_id", "text"), free_names(docs, "toxic_key")
     scores = model.score(docs.select(key.alias("doc_id"), "text"))
-    toxic = materialize(scores.where("score >= 0.7").select(F.col("doc_id").alias("toxic_key")).distinct(), "toxic")
-    return docs.join(toxic, key == F.col("toxic_key"), "left_anti")
+    toxic = materialize(scores.where("score >= 0.7").select(F.col("doc_id").alias(toxic_key)).distinct(), "toxic")
+    return docs.join(toxic, key == F.col(toxic_key), "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
