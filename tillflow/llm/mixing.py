@@ -127,7 +127,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sized = materialize(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(id_col, text_col).alias("spread")), "sizes")
+        # Rows without an id are told apart by their text.
+        F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(F.col(id_col).cast("long"))).alias("spread")), "sizes")
     targets = materialize(source_targets(sized, weights, most), "targets")
     n_blocks = sized.count() // block_rows + 1
 
