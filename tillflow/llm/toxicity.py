@@ -85,6 +85,8 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 class CharacterModel:
     """Interpolated character model over hashed counts; unseen runs fall back to shorter ones."""
 
+    MOST_KNOWN = 200_000  # chances kept at hand
+
     def __init__(self, counts: np.ndarray):
         self.counts = counts
         self.total = float(counts.sum()) / GRAM + 1
@@ -94,6 +96,8 @@ class CharacterModel:
         """Log-probability of ``letter`` after the characters ``before``."""
         gram = before[1 - GRAM:] + letter
         if gram not in self.known:
+            if len(self.known) >= self.MOST_KNOWN:
+                self.known.clear()
             chance = 1 / 64
             for size in range(1, len(gram) + 1):
                 seen = self.counts[_bin(gram[-size:])]
@@ -163,7 +167,7 @@ def beginnings(words: str) -> set[str]:
 class Evidence(dict):
     """Toxic evidence of each token, worked out when it is first met."""
 
-    def __init__(self, lexicon: dict[str, float], model: CharacterModel, most: int = 500_000):
+    def __init__(self, lexicon: dict[str, float], model: CharacterModel, most: int = 200_000):
         self.lexicon, self.model, self.most = lexicon, model, most
         self.heads = {b[:3] for b in lexicon}
 
@@ -224,6 +228,8 @@ def _count_beginnings(shared):
                 found: set[str] = set()
                 for token in set(tokens.as_py()):
                     if token not in known:
+                        if len(known) >= 50_000:
+                            known.clear()
                         known[token] = beginnings(restore(token, model))
                     found |= known[token]
                 for b in found:
