@@ -36,3 +36,10 @@ def test_surroundings_settle_doubt(spark):
     late = spark.createDataFrame([(1, None, f"<!--{'long ' * 1_000}--><html lang='fr'><p>12")], pages.select("page_id", "url", "html").schema)
     assert page_languages(late, model).first()["declared"] == "fr"
     assert page_languages(pages.limit(0), model).count() == 0
+    unlearned = fit_languages(spark.createDataFrame([], "text string, lang string"))
+    assert {(r["lang"], r["confidence"]) for r in page_languages(late, unlearned).collect()} == {("und", 1.0)}
+
+
+def test_stray_codes_are_no_languages(spark):
+    rows = [("the house", "en")] * 300 + [("la maison", "fr")] * 300 + [("xx", "zz9")]
+    assert fit_languages(spark.createDataFrame(rows, "text string, lang string")).languages == ["en", "fr"]

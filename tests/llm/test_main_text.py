@@ -53,3 +53,29 @@ def test_lines_shared_with_the_neighbour_go(spark):
     assert texts[3] == "Welcome to our shop\n\ncows\n\nMore about cows\n\nCall us today"  # alone on its host
     assert texts[4] == texts[5] == "" and texts[6] == "Call us today" and len(texts[None]) == 499_999
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_articles_inside_named_containers_and_inline_adverts():
+    page = """<div class="site has-sidebar"><div class="sidebar-layout"><article class="nav-below"><p>One <span class="ad">buy <span>now</span></span>two
+      <b style="display: none">three</b><p hidden>four</article></div></div>"""
+    assert text(page) == ["One two"]
+    assert text("<main><p>Text</main><div class=sidebar><article>Other</article></div>") == ["Text"]
+    assert text("<div id=comments><article>First!</article></div>") == []
+
+
+def blog(title, date, body):
+    return (f"<div>My garden blog</div><div>All posts</div><article><h1>{title}</h1><p>{body}</article><div>{date}</div>"
+            "<div>Written by Ann</div><div>All posts</div>")
+
+
+def test_whole_sites(spark):
+    # Made-up sites: one without markup for its article, one with, and two versions of one page.
+    posts = [("Roses", "3 May", "Cut them in March."), ("Lilies", "4 May", "All posts"), ("Ferns", "5 May", "Keep them wet.")]
+    plain = [f"<div>News of the town</div><p>{a}<p>{b}<p>Call the desk" for a, b in (("Fair", "It opens."), ("Flood", "It rises."), ("Fire", "It is out."))]
+    rows = [(i, f"https://blog.example.com/post/{i}", blog(*p)) for i, p in enumerate(posts)]
+    rows += [(10 + i, f"https://town.example.com/n/{i}", p) for i, p in enumerate(plain)]
+    rows += [(20, "https://town.example.com/n/2?print", plain[2]), (21, "https://one.example.com/", blog(*posts[0]))]
+    for block_pages in (1, 3, 2_000):
+        found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), block_pages=block_pages).collect()}
+        assert found == {**{i: f"{a}\n\n{c}\n\n{b}" for i, (a, b, c) in enumerate(posts)}, 10: "Fair\n\nIt opens.", 11: "Flood\n\nIt rises.",
+                         12: "Fire\n\nIt is out.", 20: "Fire\n\nIt is out.", 21: "Roses\n\nCut them in March."}

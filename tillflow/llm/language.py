@@ -59,18 +59,21 @@ class LanguageModel:
         return self.chances @ gram_counts(text) / 3
 
 
-def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 20_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 20_000,
+                  least_share: float = 0.005) -> LanguageModel:
     """Learn a character model of each language from about ``max_rows`` labelled texts, drawn by a hash of the text.
 
-    Rows with a null text or language teach nothing. The driver gets at most 65,536 sums per language.
+    Rows with a null text or language teach nothing. A language needs ``least_share`` of the labelled rows, so stray codes are
+    no languages and the driver gets at most 65,536 sums for each of 200. Without any labelled text the only language is
+    ``und``, undetermined.
     """
     labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.lower(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    rows = labelled.count()
+    languages = sorted(r["lang"] for r in labelled.groupBy("lang").count().where(F.col("count") >= least_share * rows).collect())
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
-    share = min(1.0, max_rows / sum(sizes.values()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
+        return LanguageModel(["und"], np.full((1, BINS), -np.log(BINS)))
+    share = min(1.0, max_rows / rows)
+    drawn = labelled.where(F.col("lang").isin(languages)).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
     table = drawn.mapInArrow(_count(languages), "lang long, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros((len(languages), BINS))
     counts[table["lang"].to_numpy(np.int64), table["bin"].to_numpy(np.int64)] = table["n"]
@@ -119,8 +122,10 @@ def page_languages(pages: DataFrame, model: LanguageModel, id_col: str = "page_i
 
     hosts = scored.groupBy("host").agg(_sums(n).alias("alone"))
     labels = F.split("host", r"\.")
+    # Countries with a level of their own for companies, schools and the like register names below it.
+    depth = F.when(F.col("host").rlike(r"\.(ac|co|com|edu|go|gob|gov|gv|ne|net|nom|or|org)\.[a-z]{2}$"), 3).otherwise(2)
     hosts = materialize(hosts.select(F.col("host").alias("of"), F.col("alone").alias("on_host"), "alone",
-                                     F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".").alias("domain"),
+                                     F.array_join(F.slice(labels, F.greatest(F.size(labels) - depth + 1, F.lit(1)), depth), ".").alias("domain"),
                                      F.element_at(labels, -1).alias("suffix")), "hosts")
     for level in ("domain", "suffix"):
         hosts = hosts.join(hosts.groupBy(F.col(level).alias(f"{level}_key")).agg(_sums(n).alias(f"on_{level}")), F.col(level) == F.col(f"{level}_key"))
@@ -133,8 +138,9 @@ def page_languages(pages: DataFrame, model: LanguageModel, id_col: str = "page_i
         seen = F.aggregate(level, F.lit(0.0), lambda a, x: a + x) - 1
         prior = [(F.greatest(F.col(level)[i] - F.col("alone")[i], F.lit(0.0)) + borrowed * p) / (F.greatest(seen, F.lit(0.0)) + borrowed)
                  for i, p in enumerate(prior)]
-    says = [F.coalesce(*(F.when(F.col("declared") == d, F.lit(float(np.log((s[i] + 0.5) / (everywhere[i] + 0.5 * (n + 2)))))) for d, s in sides.items()), F.lit(0.0))
-            if sides else F.lit(0.0) for i in range(n)]
+    others = lambda total, i: F.greatest(F.lit(float(total)) - F.col("alone")[i], F.lit(0.0))
+    says = [F.coalesce(*(F.when(F.col("declared") == d, F.log((others(s[i], i) + 0.5) / (others(everywhere[i], i) + 0.5 * (n + 2)))) for d, s in sides.items()),
+                       F.lit(0.0)) if sides else F.lit(0.0) for i in range(n)]
     joined = scored.join(hosts.drop("alone"), F.col("host") == F.col("of"))
     beliefs = joined.select("page_id", "declared", "likely", F.array(*(F.struct(
         (F.col("likely")[i] + F.log(prior[i]) + says[i]).alias("belief"), F.lit(lang).alias("lang")) for i, lang in enumerate(model.languages))).alias("all"))

@@ -1,9 +1,9 @@
 """The main text of web pages: markup rules, and differences between pages that are neighbours by URL.
 
 What a page shares with the page whose URL path is nearest on the same host is the site's template. The lines
-of both are aligned by their longest common subsequence, and shared lines are deleted. Markup decides where it
-speaks for itself: navigation, adverts, forms and the like never count as text, and a line inside an
-``<article>`` or ``<main>`` stays even if a neighbour quotes it.
+of both are aligned by their longest common subsequence, and shared lines are deleted, whether or not the page
+marks its article. Markup decides where it speaks for itself: navigation, adverts, forms and the like never
+count as text, and a line inside an ``<article>`` or ``<main>`` stays even if a neighbour quotes it.
 """
 
 from __future__ import annotations
@@ -33,10 +33,16 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that an opening tag of the same set closes.
 IMPLIED = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
-#: Words in a class or id, and roles, that mark what is not main text.
+#: Words in a class or id that mark adverts, readers' remarks and the like, even around an article.
+ADVERT_NAMES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|sponsor\w*|promo\w*)(?=$|[\s_-])", re.I)
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|pagination|footer|sidebar|widget\w*|cookies?|consent|"
-    r"gdpr|notice|newsletter|subscribe|signup|popup|modal|share|sharing|social|related|recommended|comments?|disqus|reply|replies|respond)(?=$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:cookies?|consent|gdpr|notice|newsletter|subscribe|signup|popup|modal|share|sharing|social|related|recommended|"
+    r"comments?|disqus|reply|replies|respond)(?=$|[\s_-])", re.I)
+#: Words for parts of the layout. They also name what a container has, so an article inside may be the page's own.
+LAYOUT_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|nav\w*|menu\w*|breadcrumbs?|pagination|footer|sidebar|widget\w*)(?=$|[\s_-])", re.I)
+#: Names that say what a container has or lacks, or where it keeps it, not what it is.
+STATE_NAMES = re.compile(r"(?<!\S)(?:(?:has|with|no|without|is|hide|show)[_-]\S+|\S+[_-](?:above|below|open|closed|enabled|disabled))(?!\S)", re.I)
+UNSEEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "menu", "menubar", "dialog", "alert", "form"}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>?"  # comments, marked sections, declarations
@@ -55,21 +61,43 @@ class Line:
     place: str
 
 
+def _attributes(source: str) -> dict[str, str]:
+    return {k.lower(): html.unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(source)}
+
+
+def _names(found: dict[str, str]) -> str:
+    return STATE_NAMES.sub(" ", f"{found.get('class', '')} {found.get('id', '')}")
+
+
+def _unseen(found: dict[str, str]) -> bool:
+    return "hidden" in found or found.get("aria-hidden") == "true" or bool(UNSEEN.search(found.get("style", "")))
+
+
 def _place(name: str, attributes: str, around: str) -> str:
+    """Where the content of an element stands. ``layout`` and ``boxed`` are a named part of the layout and an article in one."""
+    found = _attributes(attributes) if attributes else {}
+    if around == "chrome" and name != "main" or found and _unseen(found):
+        return "chrome"
     if name == "main":
         return "body"
-    if around == "chrome" or name in CHROME and not (name == "header" and around == "body"):
+    if name in CHROME and not (name == "header" and around in ("body", "boxed")):
         return "chrome"
-    if attributes:
-        found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
-        names = f"{found.get('class', '')} {found.get('id', '')}"
-        if name not in ("html", "body") and ASIDE_NAMES.search(names) or found.get("role", "").lower() in ASIDE_ROLES:
-            return "chrome"
-        if "hidden" in found or found.get("aria-hidden") == "true":
+    role = found.get("role", "").lower()
+    if found and name not in ("html", "body"):
+        names = _names(found)
+        if ADVERT_NAMES.search(names) or ASIDE_NAMES.search(names) or role in ASIDE_ROLES:
             return "chrome"
-        if found.get("itemprop", "").lower() == "articlebody" or found.get("role", "").lower() in ("main", "article"):
-            return "body"
-    return "body" if name == "article" else around
+        if LAYOUT_NAMES.search(names) and name != "article":
+            return "chrome" if around in ("body", "boxed") else "layout"
+    if name == "article" or role in ("main", "article") or found.get("itemprop", "").lower() == "articlebody":
+        return "boxed" if around in ("layout", "boxed") else "body"
+    return around
+
+
+def _settle(lines: list[Line]) -> list[Line]:
+    """Take an article inside a part of the layout for the page's own where the page has no other."""
+    boxed = "chrome" if any(x.place == "body" for x in lines) else "body"
+    return [Line(x.text, {"layout": "chrome", "boxed": boxed}.get(x.place, x.place)) for x in lines]
 
 
 def lines_of(page: str) -> list[Line]:
@@ -78,6 +106,7 @@ def lines_of(page: str) -> list[Line]:
     stack: list[tuple[str, str]] = []
     words: list[str] = []
     place, at = "open", 0
+    muted, depth = "", 0  # an inline advert or hidden element, and how many of its name are open
 
     def end_line() -> None:
         if words and (text := SPACE.sub(" ", html.unescape("".join(words))).strip()):
@@ -89,7 +118,8 @@ def lines_of(page: str) -> list[Line]:
         at = token.end()
         cdata, closing, name, attributes, text = token.groups()
         if text is not None or cdata is not None:
-            words.append(text or cdata or "")
+            if not muted:
+                words.append(text or cdata or "")
             continue
         if name is None:
             continue
@@ -102,7 +132,15 @@ def lines_of(page: str) -> list[Line]:
         if name == "br":
             words.append(" ")
         if name in INLINE or name == "br":
+            if muted == name:
+                depth += -1 if closing else 1
+                muted = muted if depth else ""
+            elif not muted and attributes and not closing and name not in VOID:
+                found = _attributes(attributes)
+                if _unseen(found) or ADVERT_NAMES.search(_names(found)):
+                    muted, depth = name, 1
             continue
+        muted = ""
         end_line()
         if name in VOID:
             continue
@@ -122,7 +160,7 @@ def lines_of(page: str) -> list[Line]:
             end_line()
             place = after
     end_line()
-    return lines
+    return _settle(lines)
 
 
 def shared_lines(ours: list[int], theirs: list[int]) -> list[int]:
@@ -166,18 +204,19 @@ def _compare(most_shared: float):
         rows = block.sort_values("place").to_dict("records")
         out = []
         for i, row in enumerate(rows):
-            if not row["own"]:
+            if not row["own"] or not any(row["unmarked"]):
                 continue
             near = [r for r in (rows[i - 1] if i else None, rows[i + 1] if i + 1 < len(rows) else None)
                     if r and r["host"] == row["host"] and abs(r["place"] - row["place"]) == 1]
-            for other in sorted(near, key=lambda r: -_common(r["path"], row["path"])):
-                shared = shared_lines(list(row["hashes"]), list(other["hashes"]))
-                unmarked = [j for j in shared if row["unmarked"][j]]
-                if unmarked and len(unmarked) > most_shared * sum(row["unmarked"]):
-                    continue  # a copy of this page says nothing about the template
-                if unmarked:
-                    out.append((row["key"], unmarked))
-                break
+            near.sort(key=lambda r: -_common(r["path"], row["path"]))
+            shared = [{j for j in shared_lines(list(row["hashes"]), list(r["hashes"])) if row["unmarked"][j]} for r in near]
+            if not shared:
+                continue
+            gone, unmarked = shared[0], sum(row["unmarked"])
+            if len(shared) == 2 and len(gone) > most_shared * unmarked:
+                gone = gone & shared[1]  # perhaps another version of this page
+            if len(gone) < unmarked or row["has_body"]:
+                out.append((row["key"], sorted(gone)))
         return pd.DataFrame(out, columns=["key", "deleted"])
 
     return run
@@ -189,13 +228,16 @@ def hash_line(text: str) -> int:
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, unmarked = [], []
+        hashes, unmarked, has_body = [], [], []
         for page in batch.column(3).to_pylist():
-            outer = [x for x in lines_of(page or "") if x.place != "body"]
+            lines = lines_of(page or "")
+            outer = [x for x in lines if x.place != "body"]
             hashes.append([hash_line(x.text) for x in outer])
             unmarked.append([x.place == "open" for x in outer])
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(hashes, pa.list_(pa.int64())), pa.array(unmarked, pa.list_(pa.bool_()))],
-                                         names=["key", "host", "path", "hashes", "unmarked"])
+            has_body.append(len(outer) < len(lines))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.array(hashes, pa.list_(pa.int64())), pa.array(unmarked, pa.list_(pa.bool_())), pa.array(has_body, pa.bool_())],
+            names=["key", "host", "path", "hashes", "unmarked", "has_body"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +247,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = lines_of(page or "")
             outer = [i for i, x in enumerate(lines) if x.place != "body"]
             gone = {outer[j] for j in deleted or ()} | {i for i in outer if lines[i].place == "chrome"}
-            if any(x.place == "body" for x in lines):
-                gone |= set(outer)
+            if deleted is None and len(outer) < len(lines):
+                gone |= set(outer)  # nothing to compare with, so only the marked article is sure
             texts.append("\n\n".join(x.text for i, x in enumerate(lines) if i not in gone))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
@@ -215,19 +257,21 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
               most_shared: float = 0.8, block_pages: int = 2_000) -> DataFrame:
     """Extract the main text of every page: ``page_id``, ``url`` and ``text``, blocks joined by an empty line.
 
-    Where markup names the article, the text is that article. Elsewhere it is every block that is neither
-    marked as something else nor shared with the neighbour. A neighbour that shares over ``most_shared`` of
-    the unmarked lines is a copy of the page and is not compared. A null page has an empty text; a null URL
-    counts as an empty one. Rows with equal URL and page are one page for comparison, and each gets its text.
+    The text is every block that is neither marked as something else nor shared with the neighbour, and all of a marked
+    article. On a page without a neighbour a marked article is the whole text. A neighbour that shares over ``most_shared``
+    of the unmarked lines may be another version of the page, so only lines that the neighbour on the other side has too are
+    deleted. A null page has an empty text; a null URL counts as an empty one. Equal pages of a host are one page for
+    comparison, and each gets its text.
     """
-    url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
     page = F.col(html_col).cast("string")
-    keyed = pages.select(F.xxhash64(url, F.coalesce(page, F.lit(""))).alias("key"), F.col(id_col).cast("long").alias("page_id"),
-                         F.col(url_col).cast("string").alias("url"), page.alias("html"))
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:\w+:)?//([^/?#]*)", 1))
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:(?:\w+:)?//[^/?#]*)?([^?#]*)", 1)
-    outlines = materialize(keyed.select("key", host.alias("host"), path.alias("path"), "html").mapInArrow(
-        _outline, "key long, host string, path string, hashes array<long>, unmarked array<boolean>").dropDuplicates(["key"]), "outlines")
+    address = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
+    host = F.lower(F.regexp_extract(address, r"^(?:\w+:)?//([^/?#]*)", 1))
+    path = F.regexp_extract(address, r"^(?:(?:\w+:)?//[^/?#]*)?([^?#]*)", 1)
+    keyed = pages.select(F.xxhash64(host, F.coalesce(page, F.lit(""))).alias("key"), F.col(id_col).cast("long").alias("page_id"),
+                         F.col(url_col).cast("string").alias("url"), host.alias("host"), path.alias("path"), page.alias("html"))
+    outlines = materialize(keyed.select("key", "host", "path", "html").mapInArrow(
+        _outline, "key long, host string, path string, hashes array<long>, unmarked array<boolean>, has_body boolean").groupBy("key").agg(
+        F.min(F.struct("host", "path", "hashes", "unmarked", "has_body")).alias("page")).select("key", "page.*"), "outlines")
     ranked = dense_ids(outlines, [F.col("host"), F.col("path"), F.col("key")], "place")
     # Blocks of neighbours overlap by one page on each side.
     home = F.floor(F.col("place") / block_pages)
