@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["receipt_lines", "next_receipt_lines", "dw_client", "dw_famille", "dw_libelle", "dw_ticket", "dw_transaction"]
+TABLES = ["receipt_lines", "next_receipt_lines", "late_receipt_lines", "dw_client", "dw_famille", "dw_libelle", "dw_ticket", "dw_transaction"]
 
 
 def data_root() -> str:

@@ -133,7 +133,7 @@ def test_append_matches_by_name_and_refuses_mismatches(spark):
 
 
 def test_truncate_refuses_referenced_tables_and_cascades(spark, small_dir):
-    wh = load._stored_warehouse(spark, small_dir, "t")
+    wh = load.stored_warehouse(spark, small_dir, "t")
     with pytest.raises(TruncateRefused):
         wh.truncate("famille")
     assert wh.truncate("ticket", cascade=True) == ["transaction", "ticket"]
@@ -144,7 +144,7 @@ def test_truncate_refuses_referenced_tables_and_cascades(spark, small_dir):
 
 def test_merge_reuses_stored_ids_and_keeps_stored_rows(spark, small_dir, lines):
     stored = read_stored_warehouse(spark, small_dir)
-    wh = load._stored_warehouse(spark, small_dir, "m")
+    wh = load.stored_warehouse(spark, small_dir, "m")
     out = {r.table_name: r for r in load.merge_into(wh, lines).collect()}
     for t in S.REPORT_ORDER:
         top = stored[t].agg(F.max("id")).first()[0]

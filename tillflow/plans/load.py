@@ -225,7 +225,7 @@ def _new_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, work_dir(spark, name))
 
 
-def _stored_warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
+def stored_warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
     """A new warehouse whose tables are the stored ``dw_*`` tables, attached by reference."""
     wh = _new_warehouse(spark, name)
     wh.attach({t: f"{data_dir.rstrip('/')}/{WAREHOUSE_PREFIX}{t}.parquet" for t in S.REPORT_ORDER})
@@ -429,5 +429,5 @@ def merge_into(
 
 def merge_batch_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extract into a copy-free view of the stored warehouse and report what changed."""
-    wh = _stored_warehouse(spark, data_dir, "merge")
+    wh = stored_warehouse(spark, data_dir, "merge")
     return merge_into(wh, read_receipt_lines(spark, data_dir), load_id=f"merge-{uuid.uuid4().hex}")

@@ -87,12 +87,25 @@ def _utc_date(df: DataFrame, name: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(name) / 86400).cast("int"))
 
 
-def read_next_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract stored as ``next_receipt_lines``: its sale columns with the shop and the UTC date of sale."""
-    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/next_receipt_lines.parquet")
+def shop_lines(raw: DataFrame) -> DataFrame:
+    """The sale columns of a later extract with the shop and the time and UTC date of sale."""
     check_columns(raw)
-    return raw.select(*[F.col(c).cast(t).alias(c) for c, t in S.REQUIRED_INPUT.items()],
-                      F.col(SHOP_ID).cast("bigint").alias(SHOP_ID), _utc_date(raw, SOLD_AT).alias(SOLD_ON))
+    return raw.select(*[F.col(c).cast(t).alias(c) for c, t in S.REQUIRED_INPUT.items()], F.col(SHOP_ID).cast("bigint").alias(SHOP_ID),
+                      _utc_instant(raw, SOLD_AT).alias(SOLD_AT), _utc_date(raw, SOLD_AT).alias(SOLD_ON))
+
+
+def with_sale_day(raw: DataFrame) -> DataFrame:
+    """The rows of a later extract as received, with the UTC date of sale."""
+    return raw.withColumn(SOLD_ON, _utc_date(raw, SOLD_AT))
+
+
+def later_lines_path(data_dir: str, name: str = "next_receipt_lines") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def read_next_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract stored as ``next_receipt_lines``, as ``shop_lines`` gives it."""
+    return shop_lines(spark.read.parquet(later_lines_path(data_dir)))
 
 
 def read_stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
