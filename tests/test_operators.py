@@ -108,3 +108,7 @@ def test_looking_up_a_batch_leaves_stored_rows_in_place(spark, tmp_path, monkeyp
     monkeypatch.setattr("tillflow.operators.keys.BROADCAST_KEYS", 1)
     many = rows_with_keys(stored, keys, ["k"])
     assert {r.id for r in found.collect()} == {r.id for r in many.collect()} == set(range(3, 5000, 700))
+
+
+def test_dense_ids_store_few_rows_in_one_file(spark):
+    assert len(dense_ids(spark.range(100).withColumnRenamed("id", "k"), ["k"]).inputFiles()) == 1
