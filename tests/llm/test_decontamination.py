@@ -64,3 +64,15 @@ def test_a_word_hit_by_items_of_two_blocks_counts_once(spark):
     bench = spark.createDataFrame([(str(i), " ".join(passage[i:i + 13])) for i in range(8)], "item_id string, text string")
     found = find_benchmark_passages(positional_index(docs), bench, block_bytes=40).first()
     assert (found["n_words"], found["n_hit"], found["items"]) == (21, 20, [str(i) for i in range(8)])
+
+
+def test_readers_of_the_index_hold_few_segments_at_once(spark):
+    docs = spark.range(40).coalesce(1).selectExpr("id doc_id", "'one two' text")
+    index = positional_index(docs, segment_words=1).select("segment")
+
+    def sizes(batches):
+        for batch in batches:
+            yield type(batch).from_pydict({"n": [batch.num_rows]})
+
+    held = [r["n"] for r in index.mapInArrow(sizes, "n long").collect()]
+    assert sum(held) == 40 and max(held) <= 8
