@@ -94,6 +94,20 @@ def test_groups_and_rows_numbered_at_once(spark):
     assert nested_ids(df.limit(0), ["k"], ["n"], "g").count() == 0
 
 
+def test_equal_rows_are_counted_while_they_are_numbered(spark):
+    df = spark.createDataFrame([(k % 7, n % 3) for k in range(40) for n in range(5)], "k int, n int").repartition(5)
+    want = sorted(df.groupBy("k", "n").count().collect())
+    got = sorted((r.id, r.g, r.k, r.n, r.c) for r in nested_ids(df, ["k"], ["n"], "g", count_col="c").collect())
+    assert got == [(i + 1, r[0] + 1, *r) for i, r in enumerate(want)]
+    cut = Ranges(df, ["k", "n"], 6)
+    assert len(cut.cuts) > 3 and cut.mark(df, "r").where(F.col("r") != cut.index()).count() == 0
+
+
+def test_facts_move_the_lines_once(spark, small_dir):
+    plan = fact_transaction(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+
+
 def test_facts_are_numbered_without_a_stored_copy(spark, small_dir):
     plan = fact_transaction(spark, small_dir)._jdf.queryExecution().toString()
     assert "receipt_lines.parquet" in plan and "tillflow-ids" not in plan
