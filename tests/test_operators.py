@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.integrity import duplicate_ids, null_counts, orphans, too_long
 from tillflow.operators.keys import Ranges, dense_ids, lookup_key, nested_ids, ordered_ids, rows_with_keys
-from tillflow.plans.normalise import fact_transaction
+from tillflow.plans.load import id_spread
+from tillflow.plans.normalise import _pair_products, fact_transaction
 
 
 def test_dense_ids_number_rows_in_order_without_gaps(spark):
@@ -108,6 +110,25 @@ def test_facts_move_the_lines_once(spark, small_dir):
     assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
 
 
+def test_receipts_pair_with_their_products_across_batches():
+    # Receipt 7 has two lines and receipt 8 three; their labels stand for one or two products.
+    lines = pa.table({"nth": [1, 2, 1, 2, 3], "start": [10, 10, 13, 13, 13], "receipt": [7, 7, 8, 8, 8],
+                      "products": [[5, 2], [4], [1], [3, 1], [2]], "quantity": [1, 1, 2, 1, 1], "price": [9.0, 8.0, 7.0, 6.0, 5.0]})
+    want = [(11, 2, 7), (12, 4, 7), (13, 5, 7), (14, 1, 8), (15, 1, 8), (16, 2, 8), (17, 3, 8)]
+    for size in range(1, 6):
+        got = pa.Table.from_batches(_pair_products(iter(lines.to_batches(max_chunksize=size)))).to_pylist()
+        assert [(r["id"], r["libelle_id"], r["ticket_id"]) for r in got] == want
+        assert [r["price"] for r in got[3:5]] == [6.0, 7.0]
+
+
+def test_repeated_and_missing_ids_are_found(spark):
+    ids = spark.range(-70, 900)
+    assert id_spread(ids) == (False, -70, 899)
+    assert id_spread(ids.unionByName(spark.range(64, 65)))[0]
+    assert id_spread(ids.unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS id")))[0]
+    assert id_spread(ids.limit(0)) == (False, None, None)
+
+
 def test_facts_are_numbered_without_a_stored_copy(spark, small_dir):
     plan = fact_transaction(spark, small_dir)._jdf.queryExecution().toString()
     assert "receipt_lines.parquet" in plan and "tillflow-ids" not in plan
