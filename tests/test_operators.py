@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.integrity import duplicate_ids, null_counts, orphans, too_long
-from tillflow.operators.keys import Ranges, dense_ids, lookup_key, nested_ids, ordered_ids, rows_with_keys
+from tillflow.operators.keys import Ranges, dense_ids, lookup_key, nested_ids, ordered_ids, rows_with_keys, stored_nested_ids
 from tillflow.plans.load import id_spread
 from tillflow.plans.normalise import _pair_products, fact_transaction
 
@@ -105,6 +105,23 @@ def test_equal_rows_are_counted_while_they_are_numbered(spark):
     assert len(cut.cuts) > 3 and cut.mark(df, "r").where(F.col("r") != cut.index()).count() == 0
 
 
+def test_stored_rows_are_moved_once_and_numbered_like_others(spark):
+    nan = float("nan")
+    rows = [(k if k % 7 else None, n) for k in range(60) for n in (1.5, nan, None, 1.5, 2.0)] * 3
+    df = spark.createDataFrame(rows, "k int, n double").repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        stored = stored_nested_ids(df, ["k"], ["n"], "g", "c", "first")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    order = ["id", "g", "k", "n", "c"]
+    assert str(stored.select(order).orderBy("id").collect()) == str(nested_ids(df, ["k"], ["n"], "g", count_col="c").select(order).orderBy("id").collect())
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert stored_nested_ids(df.limit(0), ["k"], ["n"], "g", "c", "first").count() == 0
+    firsts = stored.groupBy("g").agg(F.min("id").alias("id"))
+    assert sorted(stored.where("first").select("g", "id").collect()) == sorted(firsts.collect())
+
+
 def test_facts_move_the_lines_once(spark, small_dir):
     plan = fact_transaction(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1

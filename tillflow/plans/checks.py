@@ -156,7 +156,7 @@ def conform_facts(facts: DataFrame) -> DataFrame:
 
 def conform_to_stored_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict facts converted to the stored transaction types."""
-    build = StrictBuild(read_receipt_lines(spark, data_dir).where(accepted()))
+    build = StrictBuild(read_receipt_lines(spark, data_dir).where(accepted()), store=True)
     return conform_facts(build.facts)
 
 
