@@ -105,6 +105,13 @@ def test_refused_load_leaves_no_files(spark, lines):
     assert wh.staged("bad") == [] and [p for t in S.REPORT_ORDER for p in Path(wh.root, t).glob("part-*")] == []
 
 
+def test_a_load_stops_between_two_batches_of_a_named_table(spark, lines):
+    wh = fresh(spark)
+    with pytest.raises(load.Interrupted, match="transaction"):
+        load.run_etl_into(wh, lines, load_id="part", stop_after=1, stage_ids=lines.count() // 4 + 1, stop_in="transaction")
+    assert [w.table for w in wh.staged("part")].count("transaction") == 1
+
+
 def test_commits_stay_in_order_when_a_clock_runs_behind(spark, monkeypatch):
     wh = fresh(spark)
     wh.create(("famille",))

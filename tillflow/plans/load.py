@@ -22,7 +22,7 @@ from tillflow.functions.rules import accepted
 from tillflow.functions.text import decimal_text
 from tillflow.operators.keys import dense_ids, rows_with_keys
 from tillflow.plans.normalise import (
-    FIRST_POS, QUANTITY, TABLE_KEYS, CompatBuild, StrictBuild, line_groups, set_sizes, split_rejected,
+    FIRST_POS, QUANTITY, CompatBuild, StrictBuild, line_groups, split_rejected,
 )
 from tillflow.session import checkpoint_dir, materialize, work_dir
 from tillflow.sources.receipts import WAREHOUSE_PREFIX, read_receipt_lines
@@ -168,13 +168,14 @@ def load_tables(
     batch_limits: dict[str, int] | None = None,
     stop_after: int | None = None,
     stage_ids: int = 1_000_000_000,
+    stop_in: str | None = None,
 ) -> list[TableLoad]:
     """Write the five tables aside, parents first, check every rule on what was written, then commit all of it at once.
 
     If a rule is broken, the written files go and the tables stay as they were. With a ``load_id``, every batch of ``stage_ids``
     consecutive ids is remembered as soon as it is written. A load that was stopped and is started again with the same
     id and input writes only the batches that are missing; once committed, it does nothing.
-    ``stop_after`` stops the load after that many batches (for restarts).
+    ``stop_after`` stops the load after that many batches (for restarts), of the table ``stop_in`` if one is named.
     """
     limits = batch_limits or S.BATCH_LIMITS
     wh.create()
@@ -186,12 +187,12 @@ def load_tables(
         for first, rows in id_batches(tables[t], stage_ids) if load_id else [(None, tables[t])]:
             if (t, first) not in staged:
                 w = replace(wh.write_folder(t, rows, limits[t]), first_id=first)
-                if stop_after is not None and new >= stop_after:
+                if stop_after is not None and new >= stop_after and stop_in in (None, t):
                     # The folder is written but never remembered, as when a run dies inside a batch.
                     raise Interrupted(f"stopped while writing {t}: {w.folder} left behind")
                 if load_id:
                     wh.stage(w, load_id)
-                staged[t, first], new = w, new + 1
+                staged[t, first], new = w, new + (stop_in in (None, t))
             written.append(staged[t, first])
     batch = {t: wh.read_folders(t, [w.folder for w in written if w.table == t]) for t in S.REPORT_ORDER}
     broken = broken_rules(batch, {t: wh.read(t) for t in S.REPORT_ORDER})
@@ -245,12 +246,13 @@ def stored_warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse
 # ---------------------------------------------------------------- jobs
 
 def run_etl_into(
-    wh: Warehouse, lines: DataFrame, load_id: str | None = None, stop_after: int | None = None, stage_ids: int = 1_000_000_000
+    wh: Warehouse, lines: DataFrame, load_id: str | None = None, stop_after: int | None = None, stage_ids: int = 1_000_000_000,
+    stop_in: str | None = None,
 ) -> DataFrame:
     """Quarantine bad lines, normalise the rest, write and check the five tables; report sizes."""
     batch = strict_batch(lines)
     wh.tables.setdefault(S.QUARANTINE, S.REJECTED_SCHEMA)
-    load_tables(wh, batch.tables, load_id=load_id, stop_after=stop_after, stage_ids=stage_ids)
+    load_tables(wh, batch.tables, load_id=load_id, stop_after=stop_after, stage_ids=stage_ids, stop_in=stop_in)
     if load_id is None or S.QUARANTINE not in wh.committed_loads(load_id):
         wh.commit([wh.write_folder(S.QUARANTINE, batch.rejected)], load_id)
     return size_report(wh)
@@ -306,10 +308,10 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loads_frame(spark, load_tables(wh, strict_batch(read_receipt_lines(spark, data_dir)).tables))
 
 
-def resume_after_stop(wh: Warehouse, lines: DataFrame, load_id: str, stop_after: int, stage_ids: int) -> DataFrame:
-    """Run the job, stop it after ``stop_after`` batches, start it again; report the tables."""
+def resume_after_stop(wh: Warehouse, lines: DataFrame, load_id: str, stop_after: int, stage_ids: int, stop_in: str | None = None) -> DataFrame:
+    """Run the job, stop it after ``stop_after`` batches (of ``stop_in``), start it again; report the tables."""
     try:
-        run_etl_into(wh, lines, load_id, stop_after, stage_ids)
+        run_etl_into(wh, lines, load_id, stop_after, stage_ids, stop_in)
     except Interrupted:
         log.info("load %s stopped after %d batches; restarting", load_id, stop_after)
     run_etl_into(wh, lines, load_id, stage_ids=stage_ids)
@@ -319,11 +321,9 @@ def resume_after_stop(wh: Warehouse, lines: DataFrame, load_id: str, stop_after:
 def resume_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load stopped between two batches of receipt lines and started again gives the tables of one clean run."""
     lines = read_receipt_lines(spark, data_dir)
-    sizes = {r["name"]: r["size"] for r in set_sizes(lines.where(accepted(S.MAX_TEXT)), TABLE_KEYS).collect()}
-    third = sizes["transaction"] // 3 + 1
-    batches = {t: max(1, -(-n // third)) for t, n in sizes.items()}
-    stop_after = sum(batches.values()) - batches["transaction"] + 1
-    return resume_after_stop(_new_warehouse(spark, "resume"), lines, f"etl-{uuid.uuid4().hex}", stop_after, third)
+    # Only the size of a batch depends on this estimate: about a third of the receipt lines.
+    facts = lines.where(accepted(S.MAX_TEXT)).agg(F.approx_count_distinct(F.xxhash64(*S.SALE_COLUMNS))).first()[0]
+    return resume_after_stop(_new_warehouse(spark, "resume"), lines, f"etl-{uuid.uuid4().hex}", 1, facts // 3 + 1, "transaction")
 
 
 # ---------------------------------------------------------------- incremental merge
