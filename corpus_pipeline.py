@@ -12,26 +12,29 @@ from pyspark.sql import functions as F
 from tillflow.llm import decontamination, exact_dedup, jobs, mixing, simhash, toxicity
 from tillflow.llm.names import free_names
 from tillflow.operators.keys import row_key
-from tillflow.session import materialize
+from tillflow.session import materialize, small_batches
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model learned from the labels calls toxic. Rows equal in id and text stay or go together."""
-    model = toxicity.fit_toxicity(docs, jobs.read(spark, sf_dir, "labels"))
     key, (toxic_key,) = row_key("doc_id", "text"), free_names(docs, "toxic_key")
-    scores = model.score(docs.select(key.alias("doc_id"), "text"))
-    toxic = materialize(scores.where("score >= 0.7").select(F.col("doc_id").alias(toxic_key)).distinct(), "toxic")
+    with small_batches(spark):
+        model = toxicity.fit_toxicity(docs, jobs.read(spark, sf_dir, "labels"))
+        scores = model.score(docs.select(key.alias("doc_id"), "text"))
+        toxic = materialize(scores.where("score >= 0.7").select(F.col("doc_id").alias(toxic_key)).distinct(), "toxic")
     return docs.join(toxic, key == F.col(toxic_key), "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents with equal texts."""
-    return exact_dedup.drop_exact_duplicates(docs)
+    with small_batches(spark):
+        return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near duplicates: three-word shingles, at most three differing bits."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    with small_batches(spark):
+        return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

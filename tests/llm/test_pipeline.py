@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -10,6 +11,7 @@ from tillflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillflow.llm.jobs import read
 from tillflow.llm.mixing import mixed_documents
 from tillflow.llm.simhash import drop_near_duplicates, simhash_groups
+from tillflow.session import small_batches
 
 
 def test_stages_keep_columns_and_do_their_part(spark):
@@ -46,3 +48,14 @@ def test_stages_take_any_other_columns(spark):
         assert all(r["stays"] == r["doc_id"] for r in kept.collect())
     mixed = mixed_documents(docs)
     assert sorted(mixed.columns) == sorted(docs.columns) and all(r["taken_key"] == r["doc_id"] for r in mixed.collect())
+
+
+def test_python_functions_get_small_batches_of_texts(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    rows = spark.range(0, 5_000, 1, 1)
+    with small_batches(spark):
+        assert max(r.n for r in rows.mapInArrow(sizes, "n long").collect()) == 2_000
+    assert max(r.n for r in rows.mapInArrow(sizes, "n long").collect()) == 5_000
