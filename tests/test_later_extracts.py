@@ -62,6 +62,16 @@ def test_returns_match_a_walk_through_all_lines(spark):
     assert want and {r.SRC_POS for r in returns.unmatched_returns(spark.createDataFrame(old, LINES), later).collect()} == want
 
 
+def test_only_items_with_returns_are_moved(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(returns, "materialize", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    later = spark.createDataFrame([(9, 1, 1, 1, "F", "A", -1.0, 5, datetime(2027, 1, 1))], f"{LINES}, SHOP_ID bigint, SOLD_AT timestamp")
+    old = spark.createDataFrame([(1, 1, 1, 1, "F", "B", 1.0)], LINES)
+    assert [r.SRC_POS for r in returns.unmatched_returns(old, later).collect()] == [9]
+    # Operators are listed from the last to the first.
+    assert 0 < plans[0].index("Exchange hashpartitioning") < plans[0].index("LeftSemi")
+
+
 def test_recovered_lines_leave_the_quarantine(spark, tmp_path):
     rows = [(1, 7, 1, 3, "F", "A", 1.0), (2, 7, 1, None, None, "A", 1.0), (3, 7, 1, None, "F", "A", 1.0), (4, 8, 1, None, "F", "A", 1.0),
             (5, 7, 1, 3, None, "B", 1.0), (6, None, 1, 3, None, "A", 1.0),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillflow import schema as S
 from tillflow.functions.rules import accepted
 from tillflow.plans.chain import THIS_YEAR
+from tillflow.session import materialize
 from tillflow.sources.receipts import SHOP_ID, SOLD_AT, SOLD_ON, read_next_receipt_lines, read_receipt_lines
 
 _ITEM = [S.CLI_ID, *S.PRODUCT_KEY]
@@ -29,11 +30,14 @@ def unmatched_returns(last_year: DataFrame, this_year: DataFrame) -> DataFrame:
     """
     this_year = this_year.where(accepted() & F.col(SOLD_AT).isNotNull()).withColumn("at", F.unix_micros(SOLD_AT))
     refund = F.col(S.PRIX_NET) < 0
+    # Few items are ever returned. Lines of others are left out before anything is moved; one that shares its hash with a returned
+    # item only takes part without effect.
+    returned = this_year.where(refund).select(F.xxhash64(*_ITEM).alias("item")).distinct()
     # Months are small numbers and times are large ones, so all of last year comes first.
     moves = last_year.where(accepted()).select(*_ITEM, F.col(S.MOIS_VENTE).cast("bigint").alias("at"), refund.alias("refund")).unionByName(
-        this_year.select(*_ITEM, "at", refund.alias("refund"))).groupBy(*_ITEM, "at").agg(
-        F.count_if(~F.col("refund")).alias("bought"), F.count_if("refund").alias("returned"))
-    moves = moves.join(this_year.where(refund).select(*_ITEM).distinct(), _ITEM, "left_semi")
+        this_year.select(*_ITEM, "at", refund.alias("refund")))
+    moves = materialize(moves.join(F.broadcast(returned), F.xxhash64(*_ITEM) == F.col("item"), "left_semi").groupBy(*_ITEM, "at").agg(
+        F.count_if(~F.col("refund")).alias("bought"), F.count_if("refund").alias("returned")), "moves")
     moves = moves.withColumns({"day": F.floor(F.col("at") / _DAY), "change": F.col("bought") - F.col("returned")})
     so_far = Window.partitionBy(*_ITEM, "day").orderBy("at")
     past = so_far.rowsBetween(Window.unboundedPreceding, -1)
