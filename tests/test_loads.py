@@ -167,6 +167,14 @@ def test_merge_reuses_stored_ids_and_keeps_stored_rows(spark, small_dir, lines):
     assert again["transaction"].inserted == out["transaction"].inserted
 
 
+def test_merged_lines_are_moved_without_their_names(spark, small_dir, lines, monkeypatch):
+    plans, number = {}, load.dense_ids
+    monkeypatch.setattr(load, "dense_ids", lambda df, order, **how: plans.update(
+        {order[0]: df._jdf.queryExecution().executedPlan().toString()}) or number(df, order, **how))
+    load.merge_into(load.stored_warehouse(spark, small_dir, "moved"), lines)
+    assert "quantity" in plans["ticket_id"].lower() and S.LIBELLE not in plans["ticket_id"]
+
+
 def test_exported_sql_replays_to_the_same_tables(spark, small_dir, lines):
     statements = tables.export_insert_sql(spark, small_dir).collect()
     con = duckdb.connect()

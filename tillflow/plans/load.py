@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from tillflow import schema as S
 from tillflow.functions.prices import stored_price
 from tillflow.functions.rules import accepted
-from tillflow.functions.text import decimal_text
-from tillflow.operators.keys import dense_ids, rows_with_keys
-from tillflow.plans.normalise import (
-    FIRST_POS, QUANTITY, CompatBuild, StrictBuild, line_groups, split_rejected,
-)
-from tillflow.session import checkpoint_dir, materialize, work_dir
+from tillflow.functions.text import decimal_text, number_of_text
+from tillflow.operators.keys import dense_ids, lookup_key, rows_with_keys
+from tillflow.plans.normalise import FIRST_LINE, FIRST_POS, CompatBuild, StrictBuild, split_rejected, ticket_table
+from tillflow.session import materialize, work_dir
 from tillflow.sources.receipts import WAREHOUSE_PREFIX, read_receipt_lines
 from tillflow.sources.warehouse import Warehouse
 
@@ -333,8 +331,8 @@ def _resolve(new_keys: DataFrame, stored: DataFrame, keys: list[str], order: lis
 
     Returns the keys with ``id`` and ``is_new``; new ids start at ``start`` in ``order``.
     """
-    known = rows_with_keys(stored, new_keys, keys).groupBy(*keys).agg(F.min("id").alias("id"))
-    matched = new_keys.join(known, keys, "left")
+    known = stored.groupBy(*keys).agg(F.min("id").alias("id"))
+    matched = materialize(new_keys.join(known, keys, "left"), "matched")
     fresh = dense_ids(matched.where(F.col("id").isNull()).drop("id"), order, start=start)
     return (
         matched.where(F.col("id").isNotNull()).withColumn("is_new", F.lit(False))
@@ -353,56 +351,50 @@ def merge_into(
 
     Rows of further tables given as ``alongside`` are part of the same commit. Returns per table: distinct stored ids the accepted lines refer to, rows appended, max id after.
     """
-    checkpoint_dir(lines.sparkSession)
     ok, bad = split_rejected(lines, S.MAX_TEXT)
     stored = {t: wh.read(t) for t in S.REPORT_ORDER}
     tops = {t: _max_id(stored[t]) for t in S.REPORT_ORDER}
-    groups = line_groups(ok, list(S.SALE_COLUMNS)).checkpoint()
-    cards = groups.groupBy(S.CLI_ID).agg(F.min(FIRST_POS).alias(FIRST_POS)).withColumn(
-        "client_number", decimal_text(S.CLI_ID))
-    fams = groups.groupBy(S.FAMILLE).agg(F.min(FIRST_POS).alias(FIRST_POS)).withColumn("name", F.col(S.FAMILLE))
+    # The extract is numbered by itself first. From then on its lines are moved as plain numbers, and only keys are looked up.
+    build = StrictBuild(ok, store=True)
 
-    famille = _resolve(fams, stored["famille"].where(F.col("name").isNotNull()), ["name"], [FIRST_POS],
-                       tops["famille"] + 1).checkpoint()
-    client = _resolve(cards, stored["client"], ["client_number"], [FIRST_POS], tops["client"] + 1).checkpoint()
+    def first_seen(key: str) -> DataFrame:
+        return ok.groupBy(key).agg(F.min(S.SRC_POS).alias(FIRST_POS))
 
-    products = groups.select(*S.PRODUCT_KEY).distinct()
+    fams = first_seen(S.FAMILLE).withColumnRenamed(S.FAMILLE, "name")
+    famille = _resolve(fams, rows_with_keys(stored["famille"], fams, ["name"]), ["name"], [FIRST_POS], tops["famille"] + 1)
+    cards = materialize(first_seen(S.CLI_ID).withColumn("client_number", decimal_text(S.CLI_ID)), "cards")
+    client = _resolve(cards, rows_with_keys(stored["client"], cards, ["client_number"]), ["client_number"], [FIRST_POS], tops["client"] + 1)
+
+    products = build.product_ids.withColumnRenamed("libelle_id", "nth")
     stored_products = rows_with_keys(stored["libelle"], products.select(F.col(S.LIBELLE).alias("name")), ["name"]).join(
         stored["famille"].select(F.col("id").alias("family_id"), F.col("name").alias("__fam")), "family_id"
     ).select("id", F.col("__fam").alias(S.FAMILLE), F.col("name").alias(S.LIBELLE))
-    libelle = _resolve(products, stored_products, list(S.PRODUCT_KEY), list(S.PRODUCT_KEY), tops["libelle"] + 1)
-    libelle = libelle.join(
-        famille.select(F.col(S.FAMILLE), F.col("id").alias("family_id")), S.FAMILLE
-    ).checkpoint()
+    libelle = _resolve(products, stored_products, list(S.PRODUCT_KEY), ["nth"], tops["libelle"] + 1)
 
-    receipts = groups.select(*S.RECEIPT_KEY).distinct().select(
-        *S.RECEIPT_KEY, decimal_text(S.CLI_ID).alias("client_number"), decimal_text(S.TICKET_ID).alias("ticket_number"))
+    receipts = build.numbered.where(FIRST_LINE).select(*S.RECEIPT_KEY, F.col("__ticket").alias("nth"))
     # Stored receipts with a number and month of this batch, then the cards of just those.
-    candidates = materialize(rows_with_keys(
-        stored["ticket"], receipts.select("ticket_number", F.col(S.MOIS_VENTE).alias("month")), ["ticket_number", "month"]), "candidates")
+    stored_numbers = stored["ticket"].select("id", "client_id", F.col("month").alias(S.MOIS_VENTE), number_of_text("ticket_number").alias(S.TICKET_ID))
+    candidates = materialize(rows_with_keys(stored_numbers, receipts, [S.TICKET_ID, S.MOIS_VENTE]), "candidates")
     owners = rows_with_keys(stored["client"], candidates.select(F.col("client_id").alias("id")), ["id"])
-    stored_receipts = candidates.join(owners.select(F.col("id").alias("client_id"), "client_number"), "client_id").select(
-        "id", "client_number", F.col("month").alias(S.MOIS_VENTE), "ticket_number")
-    ticket = _resolve(receipts, stored_receipts, ["client_number", S.MOIS_VENTE, "ticket_number"],
-                      list(S.RECEIPT_KEY), tops["ticket"] + 1)
-    ticket = ticket.join(client.select("client_number", F.col("id").alias("client_id")), "client_number").checkpoint()
-
-    # Ids travel under private names: Spark matches names case-insensitively, and a surrogate
-    # ``ticket_id`` would collide with the natural ``TICKET_ID``.
+    stored_receipts = candidates.join(
+        owners.select(F.col("id").alias("client_id"), number_of_text("client_number").alias(S.CLI_ID)), "client_id").drop("client_id")
+    ticket = _resolve(receipts, stored_receipts, list(S.RECEIPT_KEY), ["nth"], tops["ticket"] + 1)
+
     facts = (
-        groups.join(ticket.select(*S.RECEIPT_KEY, F.col("id").alias("__tid")), list(S.RECEIPT_KEY))
-        .join(libelle.select(*S.PRODUCT_KEY, F.col("id").alias("__lid")), list(S.PRODUCT_KEY))
-        .select(F.col("__tid").alias("ticket_id"), F.col("__lid").alias("libelle_id"), F.col(S.PRIX_NET).alias("price"),
-                F.col(QUANTITY).cast("int").alias("quantity"))
+        build.facts.withColumnsRenamed({"ticket_id": "nth_ticket", "libelle_id": "nth_libelle"}).drop("id")
+        .join(ticket.select(F.col("nth").alias("nth_ticket"), F.col("id").alias("ticket_id")), "nth_ticket")
+        .join(libelle.select(F.col("nth").alias("nth_libelle"), F.col("id").alias("libelle_id")), "nth_libelle")
+        .select("ticket_id", "libelle_id", "price", "quantity")
     )
     facts = dense_ids(facts, ["ticket_id", "libelle_id", "price", "quantity"], start=tops["transaction"] + 1)
 
     new_rows = stored_types({
         "famille": famille.where("is_new").select("id", "name"),
         "client": client.where("is_new").select("id", "client_number"),
-        "libelle": libelle.where("is_new").select("id", F.col(S.LIBELLE).alias("name"), "family_id"),
-        "ticket": ticket.where("is_new").select("id", "ticket_number", F.col(S.MOIS_VENTE).alias("month"), "client_id"),
-        "transaction": facts.select("id", "libelle_id", "ticket_id", "quantity", "price"),
+        "libelle": libelle.where("is_new").join(famille.select(F.col("name").alias(S.FAMILLE), F.col("id").alias("family_id")), S.FAMILLE).select(
+            "id", F.col(S.LIBELLE).alias("name"), "family_id"),
+        "ticket": ticket_table(lookup_key(ticket.where("is_new"), client, [S.CLI_ID], "client_id")),
+        "transaction": facts,
     })
     wh.tables.setdefault(S.QUARANTINE, S.REJECTED_SCHEMA)
     written = [wh.write_folder(S.QUARANTINE, bad)]

@@ -131,9 +131,15 @@ class StrictBuild:
     def families(self) -> DataFrame:
         return first_seen_ids(self.lines, S.FAMILLE, S.SRC_POS)
 
+    @cached_property
+    def product_ids(self) -> DataFrame:
+        """Families and labels with their ``libelle_id``, stored."""
+        names = materialize(self.lines.select(*S.PRODUCT_KEY).distinct(), "product-names")
+        return materialize(ordered_ids(names, list(S.PRODUCT_KEY), id_col="libelle_id"), "products")
+
     @cached_property
     def products(self) -> DataFrame:
-        keyed = sorted_ids(self.lines, list(S.PRODUCT_KEY))
+        keyed = self.product_ids.withColumnRenamed("libelle_id", "id") if self.store else sorted_ids(self.lines, list(S.PRODUCT_KEY))
         return lookup_key(keyed, self.families, [S.FAMILLE], "family_id")
 
     @cached_property
@@ -149,9 +155,7 @@ class StrictBuild:
         """Equal lines as one, with their number and that of their receipt."""
         # Receipts and products are numbered in the order of their keys. Lines get the number of their product first, so that
         # they are moved and sorted as plain numbers.
-        names = materialize(self.lines.select(*S.PRODUCT_KEY).distinct(), "product-names")
-        products = materialize(ordered_ids(names, list(S.PRODUCT_KEY), id_col="libelle_id"), "products")
-        sold = self.lines.join(products, list(S.PRODUCT_KEY))
+        sold = self.lines.join(self.product_ids, list(S.PRODUCT_KEY))
         order = ["libelle_id", S.PRIX_NET]
         if self.store:
             # Zero has one sign, as in a grouping.
