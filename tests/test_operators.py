@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.operators.integrity import duplicate_ids, null_counts, orphans, too_long
 from tillflow.operators.keys import Ranges, dense_ids, lookup_key, nested_ids, ordered_ids, rows_with_keys, stored_nested_ids
 from tillflow.plans.load import id_spread
-from tillflow.plans.normalise import _pair_products, fact_transaction
+from tillflow.plans.normalise import _pair_products, fact_transaction, fact_transaction_compat
 
 
 def test_dense_ids_number_rows_in_order_without_gaps(spark):
@@ -127,6 +127,11 @@ def test_facts_move_the_lines_once(spark, small_dir):
     assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
 
 
+def test_lines_of_the_original_build_keep_their_number_of_parts(spark, small_dir):
+    plan = fact_transaction_compat(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "REPARTITION_BY_COL" not in plan
+
+
 def test_receipts_pair_with_their_products_across_batches():
     # Receipt 7 has two lines and receipt 8 three; their labels stand for one or two products.
     lines = pa.table({"nth": [1, 2, 1, 2, 3], "start": [10, 10, 13, 13, 13], "receipt": [7, 7, 8, 8, 8],

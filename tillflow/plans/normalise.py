@@ -253,7 +253,9 @@ class CompatBuild:
         labels = materialize(named.groupBy(S.LIBELLE).agg(
             F.min("id").alias("label"), F.count("id").alias("links"), F.collect_list("id").alias("products")), "labels")
         sold = self.lines.where(present(S.CLI_ID, S.TICKET_ID, S.LIBELLE, S.PRIX_NET)).join(labels.drop("products"), S.LIBELLE)
-        groups = line_groups(sold.repartition(F.col(S.TICKET_ID)), [S.CLI_ID, S.TICKET_ID, "label", "links", S.PRIX_NET], None)
+        # A fixed number of parts keeps each small enough to be sorted in memory; Spark would merge them by their compressed size.
+        parts = int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        groups = line_groups(sold.repartition(parts, S.TICKET_ID), [S.CLI_ID, S.TICKET_ID, "label", "links", S.PRIX_NET], None)
 
         links = groups.groupBy(S.TICKET_ID).agg(F.sum("links").alias("links"))
         receipts = materialize(self.receipts.select(F.col("id").alias("receipt"), S.TICKET_ID).join(links, S.TICKET_ID), "receipt-links")
