@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tillflow import session
 from tillflow.operators.integrity import duplicate_ids, null_counts, orphans, too_long
 from tillflow.operators.keys import Ranges, dense_ids, lookup_key, nested_ids, ordered_ids, rows_with_keys, stored_nested_ids
 from tillflow.plans.load import id_spread
@@ -169,3 +170,11 @@ def test_looking_up_a_batch_leaves_stored_rows_in_place(spark, tmp_path, monkeyp
 
 def test_dense_ids_store_few_rows_in_one_file(spark):
     assert len(dense_ids(spark.range(100).withColumnRenamed("id", "k"), ["k"]).inputFiles()) == 1
+
+
+def test_large_tables_are_stored_in_small_parts(spark, monkeypatch):
+    rows, before = spark.range(1_000_000).withColumns({"k": F.hash("id"), "v": F.xxhash64("id")}), spark.conf.get(session.PART_SIZE_CONF)
+    assert len(session.materialize(rows.repartitionByRange("k")).inputFiles()) < 8
+    monkeypatch.setattr(session, "PART_SIZE", "1m")
+    assert len(session.materialize(rows.repartitionByRange("k")).inputFiles()) == 8
+    assert spark.conf.get(session.PART_SIZE_CONF) == before
