@@ -97,6 +97,27 @@ def test_restart_writes_only_the_missing_batches(spark, lines):
     assert summary(again) == summary(clean)
 
 
+def test_restart_builds_only_tables_that_are_not_whole(spark, lines, monkeypatch):
+    clean, wh = fresh(spark), fresh(spark)
+    load.run_etl_into(clean, lines, load_id="clean")
+    size = lines.count() // 4 + 1
+    with pytest.raises(load.Interrupted):
+        load.run_etl_into(wh, lines, load_id="long", stop_after=1, stage_ids=size, stop_in="transaction")
+    monkeypatch.setattr("tillflow.plans.normalise.first_seen_ids", lambda *_: pytest.fail("cards and families are stored already"))
+    stored = []
+    monkeypatch.setattr("tillflow.sources.warehouse.materialize", lambda df, name, **_: stored.append(name))
+    load.run_etl_into(Warehouse(spark, wh.root), lines, load_id="long", stage_ids=size)
+    assert stored == [] and summary(Warehouse(spark, wh.root)) == summary(clean)
+
+
+def test_an_intermediate_table_that_lost_files_is_made_again(spark):
+    wh, rows = fresh(spark), spark.range(6).repartition(3)
+    Path(wh.keep(rows, "some", "x").inputFiles()[0].removeprefix("file://")).unlink()
+    assert wh.keep(rows, "some", "x").count() == 6
+    wh.discard([], "x")
+    assert wh.staged("x", "keep") == []
+
+
 def test_refused_load_leaves_no_files(spark, lines):
     wh = fresh(spark)
     tables_ = load.strict_batch(lines).tables

resume_load_after_stop: a restarted load takes up the work it has stored

Symptom: A load that is started again after a stop reads the extract five times more and numbers all lines a second time, even when only some batches of receipt lines are missing.
Evidence: Over 8 million lines, resume_load_after_stop read 211.3 million rows, shuffled 629 MB and took 2,399 CPU seconds a GB; over a quarter of the CPU time went into numbering again what the stopped run had numbered.
Fix: The load's log now also names the list of products and the numbered lines. A restart reads them there, builds only tables that are not whole yet, and makes a copy again if it has lost files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2541 -> 1721 s, shuffle 2.68 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 11.17 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 9497 -> 6529 s, shuffle 14.94 -> 9.46 GB, spill 0.40 -> 0.24 GB, read 87.26 -> 58.48 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 2641 -> 1916 s, shuffle 3.06 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 12.06 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 810 -> 810 MB.

@@ -212,17 +212,18 @@ def _count_sorted(group_columns: int, added_names: list[str]) -> Callable[[Itera
 
 
 def stored_nested_ids(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], group_col: str, count_col: str, first_col: str,
-                      id_col: str = "id") -> DataFrame:
+                      id_col: str = "id", keep: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
     """Like ``nested_ids`` with ``count_col``, for results that are read more than once. ``first_col`` is true for the first row of each group.
 
     The numbered rows are stored in the session's checkpoint folder and counted there, so that the rows of ``df`` are moved only once.
+    ``keep`` stores them; where it already has them from before, ``df`` is not evaluated.
     """
     keys = [*group_by, *order_by]
     rows = df.select(*keys)
     ranged = rows.repartitionByRange(*group_by).sortWithinPartitions(*keys).withColumn(_PART, F.spark_partition_id())
     added = [*(T.StructField(c, T.LongType()) for c in (count_col, id_col, group_col)), T.StructField(first_col, T.BooleanType())]
     result = T.StructType([*rows.schema.fields, T.StructField(_PART, T.IntegerType()), *added])
-    stored = materialize(ranged.mapInArrow(_count_sorted(len(group_by), [f.name for f in added]), result), "numbered")
+    stored = keep(ranged.mapInArrow(_count_sorted(len(group_by), [f.name for f in added]), result), "numbered")
     counts = stored.groupBy(_PART).agg(F.max(id_col), F.max(group_col)).collect()
     return stored.withColumns({
         id_col: F.col(id_col) + before_ranges({r[0]: r[1] for r in counts}, F.col(_PART)),

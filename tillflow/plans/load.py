@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,10 @@ class Interrupted(RuntimeError):
 # ---------------------------------------------------------------- building the batch
 
 def stored_types(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five tables cast to the stored types; prices become exact decimals."""
-    out = {**tables, "transaction": stored_transactions(tables["transaction"])}
+    """The given tables cast to the stored types; prices become exact decimals."""
+    out = {t: stored_transactions(rows) if t == "transaction" else rows for t, rows in tables.items()}
     return {t: out[t].select(*[F.col(f.name).cast(f.dataType) for f in S.STORED_TABLES[t].fields])
-            for t in S.REPORT_ORDER}
+            for t in S.REPORT_ORDER if t in out}
 
 
 def stored_transactions(facts: DataFrame) -> DataFrame:
@@ -64,11 +65,14 @@ class Batch:
     rejected: DataFrame | None = None
 
 
-def strict_batch(lines: DataFrame) -> Batch:
-    """Strict normalisation: lines missing a sale value or over-long text are quarantined."""
+def strict_batch(lines: DataFrame, without: Collection[str] = (), keep: Callable[[DataFrame, str], DataFrame] = materialize) -> Batch:
+    """Strict normalisation: lines missing a sale value or over-long text are quarantined.
+
+    Tables named in ``without`` are left out; ``keep`` stores intermediate tables, as in ``StrictBuild``.
+    """
     ok, bad = split_rejected(lines, S.MAX_TEXT)
     # A load counts the facts and writes them in batches, so they are worked out once.
-    return Batch(stored_types(StrictBuild(ok, store=True).tables()), bad)
+    return Batch(stored_types(StrictBuild(ok, store=True, keep=keep).tables(without)), bad)
 
 
 def compat_batch(lines: DataFrame) -> Batch:
@@ -172,16 +176,20 @@ def load_tables(
 
     If a rule is broken, the written files go and the tables stay as they were. With a ``load_id``, every batch of ``stage_ids``
     consecutive ids is remembered as soon as it is written. A load that was stopped and is started again with the same
-    id and input writes only the batches that are missing; once committed, it does nothing.
+    id and input writes only the batches that are missing; once committed, it does nothing. ``tables`` may then leave out those
+    that are ``finished``.
     ``stop_after`` stops the load after that many batches (for restarts), of the table ``stop_in`` if one is named.
     """
     limits = batch_limits or S.BATCH_LIMITS
     wh.create()
-    if load_id and wh.committed_loads(load_id) >= set(tables):
+    if load_id and wh.committed_loads(load_id) >= set(S.LOAD_ORDER):
         return []
     staged = {(w.table, w.first_id): w for w in wh.staged(load_id)} if load_id else {}
     written, new = [], 0
     for t in S.LOAD_ORDER:
+        if load_id and t not in tables:
+            written += [w for w in staged.values() if w.table == t]
+            continue
         for first, rows in id_batches(tables[t], stage_ids) if load_id else [(None, tables[t])]:
             if (t, first) not in staged:
                 w = replace(wh.write_folder(t, rows, limits[t]), first_id=first)
@@ -247,8 +255,11 @@ def run_etl_into(
     wh: Warehouse, lines: DataFrame, load_id: str | None = None, stop_after: int | None = None, stage_ids: int = 1_000_000_000,
     stop_in: str | None = None,
 ) -> DataFrame:
-    """Quarantine bad lines, normalise the rest, write and check the five tables; report sizes."""
-    batch = strict_batch(lines)
+    """Quarantine bad lines, normalise the rest, write and check the five tables; report sizes.
+
+    Started again after a stop, a load builds only tables that are not whole yet, from the numbered lines that it has stored.
+    """
+    batch = strict_batch(lines, wh.finished(load_id, stage_ids), partial(wh.keep, load_id=load_id)) if load_id else strict_batch(lines)
     wh.tables.setdefault(S.QUARANTINE, S.REJECTED_SCHEMA)
     load_tables(wh, batch.tables, load_id=load_id, stop_after=stop_after, stage_ids=stage_ids, stop_in=stop_in)
     if load_id is None or S.QUARANTINE not in wh.committed_loads(load_id):

@@ -16,7 +16,7 @@ copy is cheaper than working them out again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -117,11 +117,13 @@ class StrictBuild:
     """Strict normalisation of accepted lines. Keyed frames keep their natural keys.
 
     ``lines`` must already be the accepted lines. Each table is built once, on first use. With ``store``, the numbered lines
-    are kept in the checkpoint folder: they are moved once less, and both receipts and facts are read from there.
+    are kept in the checkpoint folder: they are moved once less, and both receipts and facts are read from there. ``keep`` stores
+    what is worked out from all lines, under a name; a restarted load gives one that reads what is stored already.
     """
 
     lines: DataFrame
     store: bool = False
+    keep: Callable[[DataFrame, str], DataFrame] = materialize
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -134,7 +136,7 @@ class StrictBuild:
     @cached_property
     def product_ids(self) -> DataFrame:
         """Families and labels with their ``libelle_id``, stored."""
-        names = materialize(self.lines.select(*S.PRODUCT_KEY).distinct(), "product-names")
+        names = self.keep(self.lines.select(*S.PRODUCT_KEY).distinct(), "product-names")
         return materialize(ordered_ids(names, list(S.PRODUCT_KEY), id_col="libelle_id"), "products")
 
     @cached_property
@@ -160,7 +162,7 @@ class StrictBuild:
         if self.store:
             # Zero has one sign, as in a grouping.
             sold = sold.withColumn(S.PRIX_NET, F.col(S.PRIX_NET) + F.lit(0.0))
-            return stored_nested_ids(sold, S.RECEIPT_KEY, order, "__ticket", QUANTITY, FIRST_LINE)
+            return stored_nested_ids(sold, S.RECEIPT_KEY, order, "__ticket", QUANTITY, FIRST_LINE, keep=self.keep)
         return nested_ids(sold, S.RECEIPT_KEY, order, "__ticket", count_col=QUANTITY, sample_by=[S.SRC_POS])
 
     @cached_property
@@ -168,15 +170,16 @@ class StrictBuild:
         return self.numbered.select(
             "id", "libelle_id", F.col("__ticket").alias("ticket_id"), F.col(QUANTITY).cast("int").alias("quantity"), F.col(S.PRIX_NET).alias("price"))
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The five tables in the stored column names; prices stay doubles."""
-        return {
-            "client": client_table(self.clients),
-            "famille": famille_table(self.families),
-            "libelle": libelle_table(self.products),
-            "ticket": ticket_table(self.receipts),
-            "transaction": self.facts,
+    def tables(self, without: Collection[str] = ()) -> dict[str, DataFrame]:
+        """The five tables in the stored column names; prices stay doubles. Those named in ``without`` are not built."""
+        build = {
+            "client": lambda: client_table(self.clients),
+            "famille": lambda: famille_table(self.families),
+            "libelle": lambda: libelle_table(self.products),
+            "ticket": lambda: ticket_table(self.receipts),
+            "transaction": lambda: self.facts,
         }
+        return {t: table() for t, table in build.items() if t not in without}
 
 
 # ---------------------------------------------------------------- compat build

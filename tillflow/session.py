@@ -45,14 +45,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{parent.rstrip('/')}/tillflow-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str = "stage", reader: SparkSession | None = None) -> DataFrame:
+def stage_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one intermediate table, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/tillflow-{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "stage", reader: SparkSession | None = None, folder: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back, in the session ``reader`` if given.
 
     Cuts the lineage like a reliable checkpoint and survives the loss of any executor, but
     stores columns compressed instead of serialised row objects, so it writes and reads faster.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tillflow-{name}-{uuid.uuid4().hex}"
+    path = folder or stage_folder(spark, name)
     with small_parts(spark):
         df.write.parquet(path)
     return (reader or spark).read.parquet(path)
