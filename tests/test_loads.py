@@ -196,6 +196,27 @@ def test_merged_lines_are_moved_without_their_names(spark, small_dir, lines, mon
     assert "quantity" in plans["ticket_id"].lower() and S.LIBELLE not in plans["ticket_id"]
 
 
+def test_merged_families_come_from_the_list_of_products(spark, small_dir, lines, monkeypatch):
+    read, look_up = [], load.rows_with_keys
+    monkeypatch.setattr(load, "rows_with_keys", lambda stored, keys, on: read.append((on, keys.inputFiles())) or look_up(stored, keys, on))
+    load.merge_into(load.stored_warehouse(spark, small_dir, "families"), lines)
+    names = [f for on, files in read for f in files if on == ["name"]]
+    assert names and not any("receipt_lines" in f for f in names)
+
+
+def test_merged_families_are_numbered_by_their_first_line(spark):
+    # Made-up lines: one family has several products, one comes without a label, positions repeat, and the extract is not in order.
+    rows = [(9, "B", "b1"), (2, "A", "a1"), (7, "B", "b2"), (1, "C", None), (4, "C", "c1"), (4, "C", "c1"), (3, None, "x"), (5, "B", "b1")]
+    sold = spark.createDataFrame([(p, 1, 1, 202001, f, n, 1.0) for p, f, n in rows],
+                                 "SRC_POS bigint, CLI_ID bigint, TICKET_ID bigint, MOIS_VENTE int, FAMILLE string, LIBELLE string, PRIX_NET double")
+    wh = fresh(spark)
+    wh.create()
+    wh.append("famille", spark.createDataFrame([(5, "A"), (3, "A"), (8, None)], "id bigint, name string"))
+    out = {r.table_name: r for r in load.merge_into(wh, sold).collect()}
+    assert (out["famille"].reused, out["famille"].inserted) == (1, 2)
+    assert {r.id: r.name for r in wh.read("famille").where("id > 8").collect()} == {9: "C", 10: "B"}
+
+
 def test_exported_sql_replays_to_the_same_tables(spark, small_dir, lines):
     statements = tables.export_insert_sql(spark, small_dir).collect()
     con = duckdb.connect()

@@ -368,12 +368,11 @@ def merge_into(
     # The extract is numbered by itself first. From then on its lines are moved as plain numbers, and only keys are looked up.
     build = StrictBuild(ok, store=True)
 
-    def first_seen(key: str) -> DataFrame:
-        return ok.groupBy(key).agg(F.min(S.SRC_POS).alias(FIRST_POS))
-
-    fams = first_seen(S.FAMILLE).withColumnRenamed(S.FAMILLE, "name")
+    # The list of products names every family and is far shorter than the extract.
+    fams = build.product_names.groupBy(F.col(S.FAMILLE).alias("name")).agg(F.min(FIRST_POS).alias(FIRST_POS))
     famille = _resolve(fams, rows_with_keys(stored["famille"], fams, ["name"]), ["name"], [FIRST_POS], tops["famille"] + 1)
-    cards = materialize(first_seen(S.CLI_ID).withColumn("client_number", decimal_text(S.CLI_ID)), "cards")
+    first_cards = ok.groupBy(S.CLI_ID).agg(F.min(S.SRC_POS).alias(FIRST_POS))
+    cards = materialize(first_cards.withColumn("client_number", decimal_text(S.CLI_ID)), "cards")
     client = _resolve(cards, rows_with_keys(stored["client"], cards, ["client_number"]), ["client_number"], [FIRST_POS], tops["client"] + 1)
 
     products = build.product_ids.withColumnRenamed("libelle_id", "nth")

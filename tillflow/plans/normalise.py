@@ -133,10 +133,15 @@ class StrictBuild:
     def families(self) -> DataFrame:
         return first_seen_ids(self.lines, S.FAMILLE, S.SRC_POS)
 
+    @cached_property
+    def product_names(self) -> DataFrame:
+        """Families and labels with the position of their first line, stored."""
+        return self.keep(self.lines.groupBy(*S.PRODUCT_KEY).agg(F.min(S.SRC_POS).alias(FIRST_POS)), "product-names")
+
     @cached_property
     def product_ids(self) -> DataFrame:
         """Families and labels with their ``libelle_id``, stored."""
-        names = self.keep(self.lines.select(*S.PRODUCT_KEY).distinct(), "product-names")
+        names = self.product_names.select(*S.PRODUCT_KEY)
         return materialize(ordered_ids(names, list(S.PRODUCT_KEY), id_col="libelle_id"), "products")
 
     @cached_property
