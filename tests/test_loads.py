@@ -11,8 +11,9 @@ from compare import same_rows
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
-from tillflow.plans import load, tables
-from tillflow.plans.normalise import fact_transaction
+from tillflow.functions.rules import accepted
+from tillflow.plans import load, normalise, tables
+from tillflow.plans.normalise import StrictBuild, fact_transaction
 from tillflow.sources.receipts import read_receipt_lines, read_stored_warehouse
 from tillflow.sources.warehouse import ColumnMismatch, TruncateRefused, Warehouse
 
@@ -217,6 +218,13 @@ def test_merged_families_are_numbered_by_their_first_line(spark):
     assert {r.id: r.name for r in wh.read("famille").where("id > 8").collect()} == {9: "C", 10: "B"}
 
 
+def test_stored_builds_take_families_from_the_list_of_products(spark, lines, monkeypatch):
+    read, number = [], normalise.first_seen_ids
+    monkeypatch.setattr(normalise, "first_seen_ids", lambda src, key, pos: read.append(src.inputFiles()) or number(src, key, pos))
+    stored, plain = (StrictBuild(lines.where(accepted()), store=store).families for store in (True, False))
+    assert not any("receipt_lines" in f for f in read[0]) and same_rows(stored.collect(), plain.collect())[0]
+
+
 def test_exported_sql_replays_to_the_same_tables(spark, small_dir, lines):
     statements = tables.export_insert_sql(spark, small_dir).collect()
     con = duckdb.connect()

@@ -131,6 +131,8 @@ class StrictBuild:
 
     @cached_property
     def families(self) -> DataFrame:
+        if self.store:  # the list of products names every family and is far shorter than the lines
+            return first_seen_ids(self.product_names, S.FAMILLE, FIRST_POS)
         return first_seen_ids(self.lines, S.FAMILLE, S.SRC_POS)
 
     @cached_property
