@@ -274,6 +274,18 @@ def test_an_old_duplicate_id_does_not_block_a_load_but_a_clash_does(spark):
     assert broken(rows(5, 6), rows(1, 6, 6)) == broken(rows(5, 5), rows(1)) == [("primary_key", "client", "id", 1)]
 
 
+def test_required_columns_are_checked_only_where_files_have_nulls(spark, tmp_path):
+    # Made-up lines without an id, a price or both.
+    rows = spark.createDataFrame([(1, 1, 1, 2, None), (None, 1, 1, 1, None), (None, 1, 1, 1, 1), (3, 1, 1, 1, 1)],
+                                 "id bigint, libelle_id bigint, ticket_id bigint, quantity int, price int")
+    load.stored_types({"transaction": rows})["transaction"].write.parquet(f"{tmp_path}/lines")
+    none = {t: spark.createDataFrame([], S.STORED_TABLES[t]) for t in S.LOAD_ORDER}
+    found = load.load_violations({**none, "transaction": spark.read.parquet(f"{tmp_path}/lines")})
+    assert "PushedFilters: [Or(Or(" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.column_name: r.violations for r in found.where("check = 'not_null' AND table_name = 'transaction'").collect()} == {
+        "id": 2, "libelle_id": 0, "ticket_id": 0, "quantity": 0, "price": 2}
+
+
 def test_limited_read(spark, small_dir):
     assert tables.read_table_limited(spark, small_dir, limit=5).count() == 5
 

@@ -12,7 +12,8 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,10 +122,10 @@ def load_violations(batch: dict[str, DataFrame], target: dict[str, DataFrame] |
             .select(F.lit("primary_key").alias("check"), F.lit(t).alias("table_name"),
                     F.lit("id").alias("column_name"), "violations")
         )
-        aggs = [F.count_if(F.col(c).isNull()).cast("bigint").alias(f"not_null|{c}") for c in S.not_null_columns(t)]
-        aggs += [F.count_if(F.char_length(c) > S.MAX_TEXT).cast("bigint").alias(f"max_length|{c}")
-                 for tt, c in S.TEXT_LIMITED if tt == t]
-        row = batch[t].agg(*aggs)
+        faults = {f"not_null|{c}": F.col(c).isNull() for c in S.not_null_columns(t)}
+        faults |= {f"max_length|{c}": F.char_length(c) > S.MAX_TEXT for tt, c in S.TEXT_LIMITED if tt == t}
+        # Parquet files record where they have nulls, so a table without texts is read only there.
+        row = batch[t].where(reduce(or_, faults.values())).agg(*(F.count_if(fault).cast("bigint").alias(rule) for rule, fault in faults.items()))
         stack = ", ".join(f"'{a}', `{a}`" for a in row.columns)
         parts.append(
             row.selectExpr(f"stack({len(row.columns)}, {stack}) as (rule, violations)").select(
